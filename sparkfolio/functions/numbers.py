@@ -34,3 +34,22 @@ def round_half_up(x, places: int) -> Column:
 def round_half_even(x, places: int) -> Column:
     """Round half to even (banker's rounding, as pandas does)."""
     return F.bround(_col(x), places)
+
+
+def rounded_quotient(num: str, den: str) -> Column:
+    """``num / den`` rounded half away from zero to an integer, exactly.
+
+    ``num`` and ``den`` name integral columns with ``den > 0``.  Integer
+    arithmetic avoids the double rounding that a decimal division to a fixed
+    scale followed by ``round`` can cause on very large groups.
+    """
+    return F.expr(
+        f"CASE WHEN {num} >= 0 THEN (2 * {num} + {den}) div (2 * {den}) "
+        f"ELSE -((2 * -{num} + {den}) div (2 * {den})) END"
+    )
+
+
+def decimal_mean_half_up(sum_units: str, count: str, places: int = 2) -> Column:
+    """Mean from an integral sum of ``10^-places`` units and a count, rounded half-up, as a decimal."""
+    q = rounded_quotient(sum_units, count).cast("decimal(38,0)")
+    return q / (10**places)
