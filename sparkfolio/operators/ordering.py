@@ -50,3 +50,26 @@ def global_ranks(df: DataFrame, order: list[Column], num_partitions: int | None
         for name, kind in outputs.items()
     }
     return joined.withColumns(shifted).drop("_pid", "_dense", "_row_off", "_key_off")
+
+
+def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Add the running sum of ``value`` in ``order`` across the whole table.
+
+    Same scheme as :func:`global_ranks`: range partitions, a running sum
+    inside each, and the totals of earlier partitions added on.  Rows tied
+    on the order keys are peers and share one running total.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    parts = (
+        df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    )
+    tagged = parts.withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn(name, F.sum(value).over(w)).checkpoint(eager=True)
+    totals = local.groupBy("_pid").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_off"))
+    joined = local.join(F.broadcast(offsets), "_pid")  # one row per partition
+    return joined.withColumn(name, F.col(name) + F.col("_off")).drop("_pid", "_off")
