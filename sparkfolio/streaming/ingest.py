@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from sparkfolio.operators.html import CARD_SCHEMA, extract_cards
 
@@ -38,27 +38,39 @@ def ingest_distinct_lines(spark: SparkSession, landing: str, schema: StructType,
                           date_col: str = "date", date_format: str = "yyyy-MM-dd") -> None:
     """Append every whole line not yet in the sink (NULLs compare equal), with ``ingest_date``.
 
-    The sink is partitioned by ``ingest_date``; each batch reads only the
-    sink partitions of the dates it carries, so late lines are still
-    deduplicated without scanning the whole table.
+    The sink is partitioned by ``ingest_month``; each batch reads only the
+    sink partitions of the months it carries, so late lines are still
+    deduplicated without scanning the whole table.  Rows are rebalanced by
+    month before the write, letting adaptive execution size the write tasks
+    (a hot month is split, small months are combined).
     """
     cols = schema.fieldNames()
-    sink_schema = StructType(schema.fields + [StructField("ingest_date", DateType())])
+    sink_schema = StructType(
+        schema.fields
+        + [StructField("ingest_date", DateType()), StructField("row_key", LongType()),
+           StructField("ingest_month", DateType())]
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates().withColumn("ingest_date", F.try_to_date(F.col(date_col), date_format))
-        dates = [r.ingest_date for r in lines.select("ingest_date").distinct().collect()]  # bounded by the calendar
+        day = F.try_to_date(F.col(date_col), date_format)
+        # Used twice (its months, then the anti-join), so the deduplicated batch is kept for this batch only.
+        lines = batch.dropDuplicates().withColumns(
+            {"ingest_date": day, "row_key": F.xxhash64(*cols), "ingest_month": F.trunc(day, "month")}
+        ).persist()
+        months = [r.ingest_month for r in lines.select("ingest_month").distinct().collect()]  # bounded by the calendar
         present = _existing(spark, sink, sink_schema)
-        if dates:
-            known = [d for d in dates if d is not None]
-            cond = F.col("ingest_date").isin(known) if known else F.lit(False)
-            if len(known) < len(dates):
-                cond = cond | F.col("ingest_date").isNull()
-            present = present.filter(cond)
-        keys = [*cols, "ingest_date"]
-        match = reduce(lambda a, b: a & b, [lines[c].eqNullSafe(present[c]) for c in keys])
+        known = [m for m in months if m is not None]
+        cond = F.col("ingest_month").isin(known) if known else F.lit(False)
+        if len(known) < len(months):
+            cond = cond | F.col("ingest_month").isNull()
+        present = present.filter(cond)
+        # Equi-join on (month, row hash); the full NULL-safe comparison only settles hash collisions.
+        same = [lines[c].eqNullSafe(present[c]) for c in cols]
+        match = reduce(lambda a, b: a & b, [lines["row_key"] == present["row_key"],
+                                             lines["ingest_month"].eqNullSafe(present["ingest_month"]), *same])
         new = lines.join(present, match, "left_anti")
-        new.write.mode("append").partitionBy("ingest_date").parquet(sink)
+        new.hint("rebalance", "ingest_month").write.mode("append").partitionBy("ingest_month").parquet(sink)
+        lines.unpersist()
 
     stream = spark.readStream.schema(schema).parquet(landing)
     _run(stream, handle, checkpoint)
