@@ -14,10 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from sparkfolio.functions.dates import month_start, with_date_parts
 from sparkfolio.functions.geo import POINT_PATTERN, boxes_containing, parse_point
 from sparkfolio.functions.numbers import pct_change
+from sparkfolio.functions.udf import apply_python
 from sparkfolio.operators import profile
 from sparkfolio.operators.cleaning import (
     drop_sparse_rows,
@@ -344,6 +346,12 @@ def one_line_per_invoice(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def bottles_squared(lines: DataFrame) -> DataFrame:
+    """Each line's bottles sold and its square, computed by a Python function over Arrow batches."""
+    square = apply_python(F.col("bottles_sold"), lambda s: s.astype("int64") ** 2, LongType(), vectorized=True)
+    return lines.select("invoice_and_item_number", "bottles_sold", square.alias("bottles_squared"))
+
+
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "liquor_lines")
 
@@ -447,6 +455,11 @@ def liquor_whisky_recent(spark: SparkSession, source_dir: str, after: dt.date =
     return whisky_recent(_lines(spark, source_dir), after)
 
 
+def liquor_bottles_squared(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bottles sold per line with its square from a user function."""
+    return bottles_squared(_lines(spark, source_dir))
+
+
 def liquor_repeated_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice numbers occurring more than once, with their number of distinct versions."""
     return repeated_invoices(_lines(spark, source_dir))
@@ -661,3 +674,8 @@ HAVING sum(n) > 1
 """
 
 LINES_SQL = "SELECT * FROM liquor_lines"
+
+BOTTLES_SQUARED_SQL = """
+SELECT invoice_and_item_number, bottles_sold, CAST(bottles_sold AS BIGINT) * bottles_sold AS bottles_squared
+FROM liquor_lines
+"""

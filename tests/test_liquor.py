@@ -24,6 +24,7 @@ CASES = [
     (liquor.liquor_whisky_recent, liquor.WHISKY_RECENT_SQL),
     (liquor.liquor_repeated_invoices, liquor.REPEATED_INVOICES_SQL),
     (liquor.liquor_csv_roundtrip, liquor.LINES_SQL),
+    (liquor.liquor_bottles_squared, liquor.BOTTLES_SQUARED_SQL),
 ]
 
 
