@@ -138,6 +138,23 @@ def month_pivot(joined: DataFrame) -> DataFrame:
     return joined.groupBy(F.year("order_date").alias("order_year"), "state", "city").agg(*cells)
 
 
+def unmatched_customers(leads: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customer names found on one side only, with their row counts.
+
+    ``lead_without_order`` lists leads that never ordered, ``order_without_lead``
+    lists orders an inner join with the leads would lose.  Each side is
+    counted per name first, so a very common name is one row before the
+    anti-joins shuffle.
+    """
+    lead_rows = leads.groupBy("cust_name").agg(F.count("*").alias("row_count"))
+    order_rows = orders.groupBy("cust_name").agg(F.count("*").alias("row_count"))
+    no_order = lead_rows.join(order_rows.select("cust_name"), "cust_name", "left_anti")
+    no_lead = order_rows.join(lead_rows.select("cust_name"), "cust_name", "left_anti")
+    return no_order.withColumn("side", F.lit("lead_without_order")).unionByName(
+        no_lead.withColumn("side", F.lit("order_without_lead"))
+    ).select("side", "cust_name", "row_count")
+
+
 def rekey_orders(leads: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Swap the orders' load serial number for the lead's id; returns (rekeyed, orders without a lead)."""
     ids = leads.select("cust_name", "cust_id")
@@ -192,6 +209,11 @@ def report_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return month_pivot(_joined(spark, source_dir))
 
 
+def leads_orders_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leads without an order and orders without a lead, by customer name."""
+    return unmatched_customers(*_inputs(spark, source_dir))
+
+
 def lead_orders_rekey(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the orders table, rekey it to lead ids through a staging table, and swap it in."""
     leads, orders = _inputs(spark, source_dir)
@@ -313,6 +335,14 @@ SELECT l.cust_id, o.cust_name, o.sp_assigned, o.category, o.order_date, o.sales_
 FROM lead_orders o JOIN leads l ON o.cust_name = l.cust_name
 """
 
+UNMATCHED_CUSTOMERS_SQL = """
+SELECT 'lead_without_order' AS side, cust_name, count(*) AS row_count FROM leads l
+WHERE NOT EXISTS (SELECT 1 FROM lead_orders o WHERE o.cust_name = l.cust_name) GROUP BY cust_name
+UNION ALL
+SELECT 'order_without_lead' AS side, cust_name, count(*) AS row_count FROM lead_orders o
+WHERE NOT EXISTS (SELECT 1 FROM leads l WHERE l.cust_name = o.cust_name) GROUP BY cust_name
+"""
+
 REPAIRED_LEADS_SQL = """
 SELECT cust_id, cust_name, sp_assigned, city, state, region, lead_date FROM leads
 """

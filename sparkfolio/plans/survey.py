@@ -241,6 +241,13 @@ def id_range(numbered: DataFrame, low: int = 101, high: int = 110) -> DataFrame:
     return numbered.filter(F.col("Respondent").between(low, high)).select("Respondent", "Country")
 
 
+def last_respondents(numbered: DataFrame, n: int = 10) -> DataFrame:
+    """The n highest renumbered respondents, ascending; after sparse forms are dropped the
+    last number must equal the row count, which this tail shows at a glance."""
+    tail = numbered.orderBy(F.col("Respondent").desc()).limit(n)
+    return tail.select("Respondent", "SourceRespondent", "Country").orderBy("Respondent")
+
+
 def social_in_country(rows: DataFrame, country: str = "India") -> DataFrame:
     picked = rows.filter(F.col("Country") == country)
     return _shares(picked, [], "MainSocialMedia", 1.0, "share").select("MainSocialMedia", "respondents", "share")
@@ -516,6 +523,11 @@ def survey_id_range(spark, source_dir):
     return id_range(renumbered(_rows(spark, source_dir)))
 
 
+def survey_last_respondents(spark, source_dir, n: int = 10):
+    """The last n respondents after renumbering, with their original numbers."""
+    return last_respondents(renumbered(_rows(spark, source_dir)), n)
+
+
 def survey_social_in_country(spark, source_dir, country: str = "India"):
     """Share of each main social platform in one country."""
     return social_in_country(_rows(spark, source_dir), country)
@@ -691,6 +703,10 @@ UNION ALL SELECT 'median', median(SalaryUSD), median(Age), median(CodingExp) FRO
 
 ID_RANGE_SQL = f"SELECT Respondent, Country FROM ({CLEANED_SQL}) WHERE Respondent BETWEEN 101 AND 110"
 
+LAST_RESPONDENTS_SQL = f"""
+SELECT Respondent, SourceRespondent, Country FROM ({CLEANED_SQL}) ORDER BY Respondent DESC LIMIT 10
+"""
+
 
 def _share_sql(where: str, group: str | None, answer: str, scale: str, name: str) -> str:
     part = f"PARTITION BY {group}" if group else ""

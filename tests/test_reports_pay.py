@@ -8,6 +8,7 @@ from tests.oracle import assert_matches
 
 CASES = [
     (reports.report_region_rollup, reports.REGION_ROLLUP_SQL),
+    (reports.leads_orders_unmatched, reports.UNMATCHED_CUSTOMERS_SQL),
     (reports.report_lead_growth, reports.LEAD_GROWTH_SQL),
     (reports.report_geo_averages, reports.GEO_AVERAGES_SQL),
     (reports.report_monthly_extremes, reports.MONTHLY_EXTREMES_SQL),

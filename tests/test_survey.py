@@ -7,6 +7,7 @@ from tests.oracle import assert_matches
 
 CASES = [
     (sv.survey_clean, sv.CLEANED_SQL),
+    (sv.survey_last_respondents, sv.LAST_RESPONDENTS_SQL),
     (sv.survey_salary_at_least_30k, sv.SALARY_AT_LEAST_30K_SQL),
     (sv.survey_main_branch_split, sv.MAIN_BRANCH_SPLIT_SQL),
     (sv.survey_numeric_summary, sv.NUMERIC_SUMMARY_SQL),
