@@ -230,7 +230,7 @@ def cohort_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above
+# Expected results as SQL (DuckDB) for the jobs above
 # --------------------------------------------------------------------------
 
 _TERMS_CTE = """

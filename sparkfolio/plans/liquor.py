@@ -487,7 +487,7 @@ def liquor_partitioned_export(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 _CITY_LOOKUP_SQL = """

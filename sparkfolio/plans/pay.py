@@ -178,7 +178,7 @@ def pay_history_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 LATEST_ROWS_SQL = """

@@ -244,7 +244,7 @@ def leads_table_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 _JOINED = """

@@ -649,7 +649,7 @@ def survey_country_size_summary(spark, source_dir):
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 

@@ -280,7 +280,7 @@ def retail_vs_prior_years_partial(spark: SparkSession, source_dir: str) -> DataF
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 _S = "area, kind_of_business"
