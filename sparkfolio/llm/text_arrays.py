@@ -71,3 +71,15 @@ def space_separated(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every run without ASCII white space."""
     space = (points == 32) | ((points >= 9) & (points <= 13)) | (points == BETWEEN)
     return runs(~space)
+
+
+def rolling_hashes(points: np.ndarray, lengths: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """For each length, a 64-bit hash of the run of that many points from every position."""
+    scattered = mix(points.astype(np.uint64) + np.uint64(1))
+    total, done = np.zeros(len(points), np.uint64), 0
+    for length in lengths:
+        for step in range(done, length):
+            factor = np.uint64(pow(_FACTOR, step, _WORD))
+            total = total[: max(0, len(points) - step)] + scattered[step:] * factor
+        done = length
+        yield mix(total)
