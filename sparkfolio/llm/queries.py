@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfolio.llm.decontamination import benchmark_matches
+from sparkfolio.llm.near_duplicates import near_duplicate_groups
+from sparkfolio.llm.personal_data import KINDS, personal_spans
 from sparkfolio.llm.quality_classifier import QualityModel, quality_score, train_quality
 from sparkfolio.llm.samples import in_held_out_fold
 from sparkfolio.llm.toxicity import toxicity_score, train_toxicity
@@ -43,3 +46,29 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = train_toxicity(docs, labels.where(~in_held_out_fold()))
     scored = docs.select("doc_id", in_held_out_fold().alias("held_out"), toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near copies of every document, by its 4-word shingles."""
+    return near_duplicate_groups(read_table(spark, source_dir, "documents"), words=4, percent=80)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items and how far they agree."""
+    return benchmark_matches(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identifiers in every document.
+
+    The counts and ``base_sha256`` cover identifiers written plainly; ``spans`` lists
+    the disguised ones as well.
+    """
+    docs = read_table(spark, source_dir, "documents").select("doc_id", personal_spans().alias("found"))
+    plain = F.filter("found", lambda s: ~s["disguised"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return docs.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

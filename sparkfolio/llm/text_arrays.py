@@ -83,3 +83,23 @@ def rolling_hashes(points: np.ndarray, lengths: tuple[int, ...]) -> Iterator[np.
             total = total[: max(0, len(points) - step)] + scattered[step:] * factor
         done = length
         yield mix(total)
+
+
+@cache
+def _alphanumeric() -> np.ndarray:
+    table = np.array([chr(point).isalnum() for point in range(0x10000)] + [True])
+    return table
+
+
+def letter_runs(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of letters and digits."""
+    return runs(_alphanumeric()[np.minimum(points, 0x10000)] & (points != BETWEEN))
+
+
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` word hashes; all words together if there are fewer."""
+    size = min(size, len(words))
+    total = np.zeros(len(words) - size + 1, np.uint64)
+    for step in range(size):
+        total += words[step : len(words) - size + 1 + step] * np.uint64(pow(_FACTOR, 2 * step + 1, _WORD))
+    return mix(total)
