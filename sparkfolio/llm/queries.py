@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.decontamination import benchmark_matches
+from sparkfolio.llm.host_rules import judge_by_host
+from sparkfolio.llm.lexicon import decoded_text, encoded_text, save_lexicon
+from sparkfolio.llm.licences import document_licences
 from sparkfolio.llm.near_duplicates import near_duplicate_groups
 from sparkfolio.llm.personal_data import KINDS, personal_spans
 from sparkfolio.llm.quality_classifier import QualityModel, quality_score, train_quality
 from sparkfolio.llm.samples import in_held_out_fold
+from sparkfolio.llm.token_files import read_token_files, write_token_files
 from sparkfolio.llm.toxicity import toxicity_score, train_toxicity
+from sparkfolio.llm.web_archives import read_archives, write_archives
+from sparkfolio.session import fresh_folder
 from sparkfolio.sources.tables import read_table
 
 #: Documents that score at least this much are kept as good text.
@@ -72,3 +80,42 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
     counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
     return docs.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def token_id_files(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the corpus as token-id files and read back every document's place, length and checksum."""
+    folder = fresh_folder(spark, "token-files")
+    tokenizer = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    write_token_files(read_table(spark, source_dir, "documents"), folder, tokenizer, end_id=2)
+    return read_token_files(spark, folder)
+
+
+def word_tokens(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document with the word tokenizer, decode it again, and return digests of both."""
+    tokenizer = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    ids = docs.select("doc_id", encoded_text(tokenizer, save_lexicon(docs, tokenizer)).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decoded_text(tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and list every record."""
+    paths = write_archives(read_table(spark, source_dir, "pages"), fresh_folder(spark, "archives"))
+    return read_archives(spark, paths).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def host_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality rules of every document, with verdicts on documents and their hosts."""
+    return judge_by_host(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence sentences and licences of every document."""
+    return document_licences(read_table(spark, source_dir, "documents"))

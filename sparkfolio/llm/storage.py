@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import tempfile
+
+import numpy as np
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -23,3 +27,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and the plain path behind a shared folder's URI or path."""
     return fs.FileSystem.from_uri(uri)
+
+
+def write_file(uri: str, content: bytes | memoryview) -> None:
+    """Write a whole file, making its folder."""
+    files, path = open_filesystem(uri)
+    files.create_dir(path.rpartition("/")[0])
+    with files.open_output_stream(path) as out:
+        out.write(content)
+
+
+def mapped(uri: str, dtype: str) -> np.ndarray:
+    """A flat file of numbers, memory-mapped; from a remote store it is first copied to an unnamed local file."""
+    files, path = open_filesystem(uri)
+    if files.get_file_info(path).size == 0:
+        return np.empty(0, dtype)
+    if isinstance(files, fs.LocalFileSystem):
+        return np.memmap(path, dtype, "r")
+    with files.open_input_stream(path) as source, tempfile.TemporaryFile() as copy:
+        while block := source.read(io.DEFAULT_BUFFER_SIZE << 8):
+            copy.write(block)
+        return np.memmap(copy, dtype, "r")
