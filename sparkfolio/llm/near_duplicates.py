@@ -24,10 +24,10 @@ from sparkfolio.llm.text_arrays import code_points, groups, mix, powers, space_s
 
 #: A pair with a similarity of 0.8 shares none of 25 bands of 5 bins once in 20,000 times.
 BANDS, BAND_BINS = 25, 5
-#: Share of a bucket's members, out of 1024, that are compared with all others in the first round.
-_FIRST_SHARE = 2
+#: Texts are compared in blocks of about so many shingles, or so many texts if they are short.
+_BLOCK_SHINGLES, _BLOCK_TEXTS = 30_000, 200
 
-_TEXT_KEY = "struct<no_id:boolean,doc_id:bigint,text_key:bigint>"
+_NODE = "struct<no_id:boolean,doc_id:bigint,text_key:bigint>"
 
 
 def sketch(shingles: np.ndarray, owner: np.ndarray, sets: int, bins: int) -> np.ndarray:
@@ -148,57 +148,77 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (sizes - shared)).select("a", "b")
 
 
+def _block_links(percent: int):
+    """Compare all texts of two blocks at once; of the links to one component, each text reports the first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for sides in zip(*(batch[side].to_pylist() for side in ("texts", "others"))):
+                sets = [[np.array(t["shingles"], np.int64) for t in side] for side in sides]
+                flat = [np.concatenate(side) for side in sets]
+                both = np.intersect1d(*(np.unique(x) for x in flat))
+                tables = []
+                for own, values in zip(sets, flat):
+                    row = np.repeat(np.arange(len(own)), [len(x) for x in own])
+                    at = np.minimum(np.searchsorted(both, values), max(0, len(both) - 1))
+                    known = both[at] == values if len(both) else np.zeros(len(values), bool)
+                    table = np.zeros((len(own), len(both)), np.float32)
+                    table[row[known], at[known]] = 1
+                    tables.append(table)
+                shared = (tables[0] @ tables[1].T).astype(np.int64)
+                union = np.add.outer(*(np.array([len(x) for x in own]) for own in sets)) - shared
+                seen = set()
+                for i, j in np.argwhere(100 * shared >= percent * union).tolist():
+                    one, two = sides[0][i], sides[1][j]
+                    key = i, tuple(two["component"].values())
+                    if one["component"] != two["component"] and key not in seen:
+                        seen.add(key)
+                        links.append({"a": one["node"], "b": two["node"]})
+            node = pa.struct([("no_id", pa.bool_()), ("doc_id", pa.int64()), ("text_key", pa.int64())])
+            yield pa.RecordBatch.from_pylist(links, pa.schema([("a", node), ("b", node)]))
+
+    return run
+
+
 def _linked_texts(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all texts that are linked with another one.
 
-    ``members`` has the texts of every bucket that holds several. Comparing all
-    pairs of a bucket would take the square of its size. Instead some members
-    are compared with all others in each round, and only those that are not yet
-    known to be connected: first the least member of each bucket, then the
-    least unused one of each component in it and a share of the rest that
-    doubles. A bucket is finished once all its members are connected or
-    compared, so no link between components is lost.
+    ``members`` has the texts of every bucket that holds several. First each bucket's
+    hub is compared with the others: the text that shares most buckets with most texts,
+    so the centre of a large group links nearly all of it at once. In buckets that still
+    hold several components, the texts outside the hub's component are then compared
+    with all others, in blocks of bounded size. So no link between components is lost,
+    and pairs within a component are never formed.
     """
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("b"))
-    pairs = members.join(hubs, "bucket").where("node > b").select(F.col("node").alias("a"), "b").distinct()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    fame = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("fame"))
+    hubs = members.join(fame, "node").groupBy("bucket").agg(F.max_by("node", F.struct("fame", "node")).alias("hub"))
+    members = stored(members.join(hubs, "bucket").where("node <> hub"), "members-and-hubs")
+    pairs = members.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
     links = stored(_similar(pairs, sets, percent), "links")
-    groups_found = stored(connected_components(links), "components")
-    open_members = members.join(hubs, "bucket").select("bucket", "node", (F.col("node") == F.col("b")).alias("used"))
-    share = _FIRST_SHARE
-    while True:
-        current = open_members.join(groups_found, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        bucket = current.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.when(~F.col("used"), F.col("component"))).alias("low_left"),
-            F.max(F.when(~F.col("used"), F.col("component"))).alias("high_left"),
-        )
-        # With one component left that has unused members, those were all compared with the others.
-        bucket = bucket.where("low <> high and low_left <> high_left").select("bucket")
-        current = stored(current.join(bucket, "bucket"), "open-buckets")
-        if current.isEmpty():
-            return groups_found
-        chosen = (
-            current.where("not used").groupBy("bucket", "component").agg(F.min("node").alias("next"))
-        )
-        current = current.join(chosen, ["bucket", "component"], "left").withColumn(
-            "hub",
-            ~F.col("used")
-            & ((F.col("node") == F.col("next")) | (F.pmod(F.xxhash64("node"), F.lit(1024)) < share)),
-        )
-        current = stored(current.select("bucket", "node", "component", "used", "hub"), "open-members")
-        hub = current.where("hub").select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-        pairs = (
-            current.join(hub, "bucket")
-            .where("component <> other")
-            .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
-            .distinct()
-        )
-        links = stored(links.union(_similar(pairs, sets, percent)), "links")
-        groups_found = stored(connected_components(links), "components")
-        open_members = current.select("bucket", "node", (F.col("used") | F.col("hub")).alias("used"))
-        share *= 2
+    linked = stored(connected_components(links), "components")
+
+    hub_component = linked.select(F.col("node").alias("hub"), F.col("component").alias("main"))
+    current = members.join(linked, "node", "left").join(hub_component, "hub", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"), F.coalesce("main", "hub").alias("main")
+    )
+    several = current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    current = current.join(several.where("low <> high").select("bucket"), "bucket").join(sets, "node")
+    current = stored(current.withColumn("outside", F.col("component") != F.col("main")), "open-buckets")
+    blocks = current.groupBy("bucket", "outside").agg(
+        F.ceil(F.greatest(F.sum(F.size("shingles")) / _BLOCK_SHINGLES, F.count("*") / _BLOCK_TEXTS)).alias("blocks")
+    )
+    blocks = (
+        current.join(blocks, ["bucket", "outside"])
+        .groupBy("bucket", "outside", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("node", "component", "shingles")).alias("texts"))
+    )
+    outside = blocks.where("outside").select("bucket", "texts")
+    others = blocks.select("bucket", F.col("texts").alias("others"))
+    more = outside.join(others, "bucket").select("texts", "others")
+    more = stored(more.mapInArrow(_block_links(percent), f"a {_NODE}, b {_NODE}"), "more-links")
+    return linked if more.isEmpty() else stored(connected_components(links.union(more)), "components")
 
 
 def near_duplicate_groups(
