@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkfolio.llm.storage import mapped, write_file
-from sparkfolio.llm.subwords import PieceEncoder, load_tokenizer
+from sparkfolio.llm.subwords import GROUP_CHARS, PieceEncoder, load_tokenizer
 from sparkfolio.llm.text_arrays import groups
 from sparkfolio.session import fresh_folder
 
 #: The lexicon holds at most so many of the most frequent words.
-FREQUENT_WORDS = 60_000
+FREQUENT_WORDS = 100_000
 _FILES = {"edges": "int64", "targets": "int32", "skips": "int32", "final": "bool", "id_starts": "int64", "ids": "uint32"}
 _SHIFT = 21  # bits of a code point
 
@@ -146,7 +146,7 @@ def encoded_text(tokenizer_file: str, lexicon: str, text: str = "text") -> Colum
     def encoded(batch: pa.Array) -> pa.Array:
         texts = [t or "" for t in batch.to_pylist()]
         ids, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-        for part in groups(texts):
+        for part in groups(texts, GROUP_CHARS):
             own, ends = _encoder(tokenizer_file, lexicon).encode(texts[part])
             sizes.append(np.diff(ends, prepend=0))
             ids.append(own)

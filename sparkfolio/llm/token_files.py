@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.storage import mapped, open_filesystem, write_file
-from sparkfolio.llm.subwords import PieceEncoder, blank_led_pieces, load_tokenizer
+from sparkfolio.llm.subwords import GROUP_CHARS, PieceEncoder, blank_led_pieces, load_tokenizer
 from sparkfolio.llm.text_arrays import groups
 
 
@@ -72,7 +72,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 texts = [t or "" for t in batch["text"].to_pylist()]
                 doc_ids_out.write(batch["doc_id"].to_numpy().astype("<i8").tobytes())
                 documents += len(texts)
-                for own in groups(texts):
+                for own in groups(texts, GROUP_CHARS):
                     ids, ends = encoder.encode(texts[own])
                     ids_out.write(np.insert(ids, ends, end_id).astype(id_type).tobytes())
                     ends = tokens + ends + np.arange(1, len(ends) + 1)
