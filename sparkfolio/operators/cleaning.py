@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfolio.operators.ordering import global_ranks
+from sparkfolio.operators.ordering import global_row_numbers
 
 
 def title_case(name: str) -> str:
@@ -34,12 +34,6 @@ def drop_sparse_rows(df: DataFrame, max_nulls: int, cols: Iterable[str] | None =
     return df.filter(null_count(cols) <= max_nulls)
 
 
-def one_per_key(lookup: DataFrame, key: str, value: str, order: Column | None = None) -> DataFrame:
-    """Reduce a lookup to one row per key: the value at the greatest ``order`` (default: greatest value)."""
-    pick = F.max_by(value, order) if order is not None else F.max(value)
-    return lookup.filter(F.col(key).isNotNull()).groupBy(key).agg(pick.alias(value))
-
-
 def patch_lookup(lookup: DataFrame, overrides: DataFrame, key: str) -> DataFrame:
     """Add or replace lookup entries: overriding keys replace existing ones."""
     return lookup.join(overrides.select(key), key, "left_anti").unionByName(overrides.select(*lookup.columns))
@@ -105,4 +99,4 @@ def to_number(col: str, labels: Mapping[str, float], null_as: float | None = Non
 
 def renumber(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Gap-free ids 1..N in ``order`` across the whole table (range-partitioned, no single task)."""
-    return global_ranks(df, order, **{name: "row_number"})
+    return global_row_numbers(df, order, name)

@@ -225,6 +225,8 @@ def extract_cards(pages: DataFrame, keep: tuple[str, ...] = (), page_col: str =
                          *[page[c] for c in keep])
                     )
             out = pd.DataFrame(rows, columns=names)
-            yield out.astype({"job_id": "Int64", "position": "int32", "is_new": "boolean"}) if len(out) else out
+            # Made from the rows: a column that has been float can't tell large ids apart any more.
+            out["job_id"] = pd.array([row[names.index("job_id")] for row in rows], "Int64")
+            yield out.astype({"position": "int32", "is_new": "boolean"}) if len(out) else out
 
     return pages.select(page_col, html_col, *keep).mapInPandas(run, schema)

@@ -107,6 +107,25 @@ def global_ranks(df: DataFrame, order: list[Column], num_partitions: int | None
     return joined.withColumns(shifted).drop(*helpers)
 
 
+def global_row_numbers(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add gap-free numbers 1..N in ``order`` with a single shuffle; tied rows follow a hash of the row.
+
+    The rows are sorted within range partitions, where Spark's increasing ids already
+    hold each row's partition and position. Only one row count per partition is missing.
+    """
+    checkpoint_dir(df.sparkSession)
+    by_range = [*order, F.col("_tie").asc()]
+    parts = df.withColumn("_tie", _row_hash(df)).repartitionByRange(*by_range).sortWithinPartitions(*by_range)
+    local = parts.drop("_tie").withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("_at", 33)  # the lower 33 bits are the position
+    sizes = local.groupBy(part.alias("_pid")).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    joined = local.withColumn("_pid", part).join(F.broadcast(offsets), "_pid")  # one row per partition
+    number = F.col("_at") - F.shiftleft(F.col("_pid"), 33) + F.col("_before") + 1
+    return joined.withColumn(name, number).drop("_pid", "_at", "_before")
+
+
 def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str,
                        num_partitions: int | None = None) -> DataFrame:
     """Add the running sum of ``value`` in ``order`` across the whole table.

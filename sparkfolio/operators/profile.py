@@ -83,6 +83,7 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 _INT_PATTERN = r"^[+-]?[0-9]+$"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def infer_value_types(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -95,9 +96,9 @@ def infer_value_types(df: DataFrame, cols: list[str] | None = None) -> DataFrame
     cols = cols or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     aggs = []
     for i, c in enumerate(cols):
-        v = F.trim(F.col(c))
+        v = F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
         as_long = F.when(v.rlike(_INT_PATTERN), v.try_cast("bigint"))
-        as_double = v.try_cast("double")
+        as_double = F.when(v.rlike(_DECIMAL_PATTERN), v.try_cast("double"))
         finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != float("inf"))
         aggs += [
             F.count(F.col(c)).alias(f"_nn{i}"),

@@ -107,10 +107,8 @@ def cleaned_rows(lines: DataFrame, grid: DataFrame, codes: DataFrame, overrides:
 
 
 def number_rows(df: DataFrame) -> DataFrame:
-    """Row_Id 1..N by order date, bill number, bottles and dollars (other columns break ties)."""
-    rest = [c for c in CLEAN_COLUMNS[1:] if c not in ROW_ORDER]
-    order = [F.col(c).asc_nulls_first() for c in ROW_ORDER + rest]
-    return renumber(df, order, "Row_Id").select(*CLEAN_COLUMNS)
+    """Row_Id 1..N by order date, bill number, bottles and dollars; tied rows come in any order."""
+    return renumber(df, [F.col(c).asc_nulls_first() for c in ROW_ORDER], "Row_Id").select(*CLEAN_COLUMNS)
 
 
 def fill_report(filled_stages: DataFrame) -> DataFrame:
@@ -313,7 +311,9 @@ def whisky_recent(lines: DataFrame, after: dt.date = dt.date(2024, 1, 31), words
     match = F.lit(False)
     for w in words:
         match = match | desc.contains(w)
-    picked = lines.filter(match & (sale_date() > F.lit(after))).distinct()
+    # The text comparison prunes at the scan; dates are stored as yyyy-MM-dd.
+    recent = (F.col("date") > after.isoformat()) & (sale_date() > F.lit(after))
+    picked = lines.filter(match & recent).distinct()
     return picked.select(
         F.col("invoice_and_item_number").alias("Bill_Number"),
         sale_date().alias("Order_Date"),
@@ -336,6 +336,31 @@ def repeated_invoices(lines: DataFrame) -> DataFrame:
     return per_invoice.filter(F.col("lines") > 1)
 
 
+def store_activity(lines: DataFrame, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Every store's latest details, first and last order, longest pause, idle days and follow-up date.
+
+    Lines are first reduced to one row per store and date, so the window that finds the
+    pauses holds at most one row per day however busy the store is.
+    """
+    details = ["store_name", "city", "county"]
+    days = lines.groupBy("store_number", sale_date().alias("_day")).agg(*[F.max(c).alias(c) for c in details])
+    previous = F.lag("_day").over(Window.partitionBy("store_number").orderBy("_day"))
+    stores = days.withColumn("_gap", F.date_diff("_day", previous)).groupBy("store_number").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_day"))).alias(c) for c in details],
+        F.min("_day").alias("first_order"),
+        F.max("_day").alias("last_order"),
+        F.count("_day").alias("order_dates"),
+        F.max("_gap").alias("longest_gap_days"),
+    )
+    return stores.select(
+        "store_number", *details, "first_order", "last_order",
+        F.date_diff("last_order", "first_order").alias("active_days"),
+        "order_dates", "longest_gap_days",
+        F.date_diff(F.lit(as_of), "last_order").alias("idle_days"),
+        F.date_format(F.date_add("last_order", 7), "dd-MM-yyyy").alias("follow_up"),
+    )
+
+
 def one_line_per_invoice(lines: DataFrame) -> DataFrame:
     """One line per invoice number (an arbitrary one when versions differ)."""
     return lines.dropDuplicates(["invoice_and_item_number"])
@@ -360,10 +385,13 @@ def _lookups(spark: SparkSession, source_dir: str):
     return read_table(spark, source_dir, "city_county_grid"), read_table(spark, source_dir, "county_codes")
 
 
-def liquor_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean raw liquor lines into the typed, filled, renumbered table and write it with its reports."""
+def liquor_clean(spark: SparkSession, source_dir: str, overrides: DataFrame | None = None) -> DataFrame:
+    """Clean raw liquor lines into the typed, filled, renumbered table and write it with its reports.
+
+    ``overrides`` (county, county_number) adds entries to the county codes or replaces them.
+    """
     grid, codes = _lookups(spark, source_dir)
-    return clean(_lines(spark, source_dir), grid, codes, fresh_folder(spark, "liquor-clean"))
+    return clean(_lines(spark, source_dir), grid, codes, fresh_folder(spark, "liquor-clean"), overrides)
 
 
 def city_county_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,6 +399,11 @@ def city_county_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return city_county_lookup(read_table(spark, source_dir, "city_county_grid"))
 
 
+def liquor_store_activity(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Order activity of every store up to a date."""
+    return store_activity(_lines(spark, source_dir), as_of)
+
+
 def liquor_lookup_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cities and counties the two lookups cannot resolve, with the lines each affects."""
     grid, codes = _lookups(spark, source_dir)
@@ -679,3 +712,20 @@ BOTTLES_SQUARED_SQL = """
 SELECT invoice_and_item_number, bottles_sold, CAST(bottles_sold AS BIGINT) * bottles_sold AS bottles_squared
 FROM liquor_lines
 """
+
+STORE_ACTIVITY_SQL = """
+WITH lines AS (SELECT *, CAST(date AS DATE) AS day FROM liquor_lines),
+days AS (
+  SELECT store_number, day, day - lag(day) OVER (PARTITION BY store_number ORDER BY day) AS gap
+  FROM (SELECT DISTINCT store_number, day FROM lines)
+),
+gaps AS (SELECT store_number, count(*) AS order_dates, max(gap) AS longest FROM days GROUP BY store_number)
+SELECT l.store_number,
+       arg_max(store_name, (day, store_name)) FILTER (WHERE store_name IS NOT NULL) AS store_name,
+       arg_max(city, (day, city)) FILTER (WHERE city IS NOT NULL) AS city,
+       arg_max(county, (day, county)) FILTER (WHERE county IS NOT NULL) AS county,
+       min(day) AS first_order, max(day) AS last_order, max(day) - min(day) AS active_days,
+       any_value(order_dates) AS order_dates, any_value(longest) AS longest_gap_days,
+       DATE '2024-06-30' - max(day) AS idle_days, strftime(max(day) + 7, '%d-%m-%Y') AS follow_up
+FROM lines l JOIN gaps USING (store_number) GROUP BY l.store_number
+"""

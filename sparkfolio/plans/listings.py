@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.html import CARD_FIELDS, extract_cards, select_text
-from sparkfolio.operators.ordering import global_ranks
+from sparkfolio.operators.ordering import global_row_numbers
 from sparkfolio.session import fresh_folder
 from sparkfolio.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def company_counts(listings: DataFrame) -> DataFrame:
     """Companies (trimmed text, NULL its own group) by number of distinct job ids, numbered in rank order."""
     company = F.regexp_replace(F.col("Company"), r"^\s+|\s+$", "")
     g = listings.groupBy(company.alias("Company")).agg(F.count_distinct("job_id").alias("jobs"))
-    ranked = global_ranks(g, [F.col("jobs").desc(), F.col("Company").asc_nulls_last()], rank_no="row_number")
+    ranked = global_row_numbers(g, [F.col("jobs").desc(), F.col("Company").asc_nulls_last()], "rank_no")
     return ranked.select(F.col("rank_no").cast("int"), "Company", "jobs")
 
 
@@ -58,10 +58,13 @@ def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "job_pages")
 
 
-def job_listings_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extract one record per job card from every page and append them to a listings table."""
+def job_listings_extract(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
+    """Extract one record per job card from every page and append them to a listings table.
+
+    ``table_path`` names the table, which is made if it isn't there; without it the run gets a new one.
+    """
     listings = extract_cards(_pages(spark, source_dir))
-    return append_listings(listings, fresh_folder(spark, "listings") + "/listings")
+    return append_listings(listings, table_path or fresh_folder(spark, "listings"))
 
 
 def job_page_element_text(spark: SparkSession, source_dir: str, tag: str = "span",

@@ -63,7 +63,8 @@ def scorecard(pay: DataFrame, staff: DataFrame) -> DataFrame:
         F.lag("change_date").over(w).alias("prev_date"),
     )
     order_key = F.struct("change_date", "salary")
-    rise = (F.col("salary") - F.col("prev_salary")) * 100 / F.col("prev_salary")
+    # A salary of zero has no growth; its rises and ranks are NULL.
+    rise = F.try_divide((F.col("salary") - F.col("prev_salary")) * 100, F.col("prev_salary"))
     per_emp = steps.groupBy(EMP).agg(
         F.max_by("salary", order_key).alias("latest_salary"),
         F.min_by("salary", order_key).alias("_first_salary"),
@@ -72,7 +73,7 @@ def scorecard(pay: DataFrame, staff: DataFrame) -> DataFrame:
         F.max(round_half_up(rise, 2)).cast("double").alias("max_rise_pct"),
         F.count_if(F.col("salary") < F.col("prev_salary")).alias("_falls"),
         F.avg(whole_months(F.col("prev_date"), F.col("change_date"))).cast("double").alias("mean_gap_months"),
-    ).withColumn("_growth", F.col("latest_salary") / F.col("_first_salary"))
+    ).withColumn("_growth", F.try_divide("latest_salary", "_first_salary"))
     ranked = global_ranks(
         per_emp, [F.col("_growth").desc(), F.col("_first_date").asc()], growth_rank="rank"
     )
@@ -115,12 +116,12 @@ def flag_pay(pay: DataFrame, staff: DataFrame) -> DataFrame:
     cols = pay.columns
     copies = pay.groupBy(*cols).agg(F.count("*").alias("_n"))
     rows = copies.select(*cols, F.posexplode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy", "_z"))
-    joins = staff.groupBy(EMP).agg(F.min("join_date").alias("_join_date"))
+    joins = staff.groupBy(EMP).agg(F.min("join_date").alias("_join_date"), F.lit(True).alias("_known"))
     rows = rows.join(joins, EMP, "left")
     rules = F.array_compact(
         F.array(
             F.when(F.col("change_date").isNull() | F.col("salary").isNull(), F.lit("pay_not_null")),
-            F.when(F.col("_join_date").isNull(), F.lit("pay_known_employee")),
+            F.when(F.col("_known").isNull(), F.lit("pay_known_employee")),
             F.when(F.col("_copy") > 0, F.lit("pay_repeated_row")),
             F.when(F.col("change_date") < F.col("_join_date"), F.lit("pay_before_join")),
         )
@@ -163,8 +164,8 @@ def pay_history_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     staff = read_table(spark, source_dir, "staff")
     pay = read_table(spark, source_dir, "pay_changes")
     db = catalog.job_database(spark, "pay")
-    catalog.create_typed_table(spark, f"{db}.staff", STAFF_DDL)
-    catalog.create_typed_table(spark, f"{db}.pay_changes", PAY_DDL)
+    catalog.create_typed_table(spark, f"{db}.staff", STAFF_DDL, key=[EMP])
+    catalog.create_typed_table(spark, f"{db}.pay_changes", PAY_DDL, references={EMP: f"{db}.staff"})
     fs = flag_staff(staff)
     fp = flag_pay(pay, staff)
     clean = F.size("failed_rules") == 0

@@ -74,12 +74,15 @@ def lead_growth(leads: DataFrame, orders: DataFrame) -> DataFrame:
 def geo_averages(joined: DataFrame) -> DataFrame:
     """Each order beside its month's mean amount in its city, state and region (2 places, half-up)."""
     base = joined.withColumn("_ym", F.trunc("order_date", "month"))
-    out = base
+    place = ["_ym", "city", "state", "region"]
     cents = (F.col("sales_amt") * 100).cast("long")
+    # The windows run over one row per month and place, and the orders are joined only once.
+    means = base.groupBy(*place).agg(F.sum(cents).alias("_cents"), F.count("sales_amt").alias("_orders"))
     for level in ("city", "state", "region"):
-        agg = base.groupBy("_ym", level).agg(F.sum(cents).alias("_s"), F.count("sales_amt").alias("_n"))
-        agg = agg.select("_ym", level, decimal_mean_half_up("_s", "_n", 2).cast("decimal(14,2)").alias(f"{level}_avg"))
-        out = null_safe_join(out, agg, ["_ym", level])
+        group = Window.partitionBy("_ym", level)
+        means = means.withColumns({"_s": F.sum("_cents").over(group), "_n": F.sum("_orders").over(group)})
+        means = means.withColumn(f"{level}_avg", decimal_mean_half_up("_s", "_n", 2).cast("decimal(14,2)"))
+    out = null_safe_join(base, means.drop("_cents", "_orders", "_s", "_n"), place)
     return out.select(
         F.col("lead_cust_id").alias("cust_id"),
         "order_date",
@@ -138,6 +141,31 @@ def month_pivot(joined: DataFrame) -> DataFrame:
     return joined.groupBy(F.year("order_date").alias("order_year"), "state", "city").agg(*cells)
 
 
+#: Name of the view with one row per lead, for questions in SQL.
+LEAD_VIEW = "leads_with_orders"
+
+LEAD_CONVERSION_QUERY = f"""
+SELECT sp_assigned, count(*) AS leads, count_if(orders > 0) AS converted,
+       100.0D * count_if(orders > 0) / count(*) AS conversion_pct,
+       sum(orders) AS orders, CAST(sum(sales) AS DECIMAL(20,2)) AS sales, avg(days_to_order) AS mean_days_to_order
+FROM {LEAD_VIEW} GROUP BY sp_assigned
+"""
+
+
+def ask_leads(leads: DataFrame, orders: DataFrame, query: str) -> DataFrame:
+    """Answer SQL over the view ``leads_with_orders``: each lead with its orders, sales and days to the first order."""
+    per_name = orders.groupBy("cust_name").agg(
+        F.count("*").alias("orders"), F.sum("sales_amt").alias("sales"), F.min("order_date").alias("_first")
+    )
+    leads.join(per_name, "cust_name", "left").select(
+        *[leads[c] for c in leads.columns],
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("sales", F.lit(0)).cast("decimal(20,2)").alias("sales"),
+        F.date_diff("_first", "lead_date").alias("days_to_order"),
+    ).createOrReplaceTempView(LEAD_VIEW)
+    return leads.sparkSession.sql(query)
+
+
 def unmatched_customers(leads: DataFrame, orders: DataFrame) -> DataFrame:
     """Customer names found on one side only, with their row counts.
 
@@ -209,6 +237,11 @@ def report_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return month_pivot(_joined(spark, source_dir))
 
 
+def report_lead_conversion(spark: SparkSession, source_dir: str, query: str = LEAD_CONVERSION_QUERY) -> DataFrame:
+    """Leads, customers won, their speed and their sales per salesperson, or the answer to another query."""
+    return ask_leads(*_inputs(spark, source_dir), query)
+
+
 def leads_orders_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leads without an order and orders without a lead, by customer name."""
     return unmatched_customers(*_inputs(spark, source_dir))
@@ -346,3 +379,16 @@ WHERE NOT EXISTS (SELECT 1 FROM leads l WHERE l.cust_name = o.cust_name) GROUP B
 REPAIRED_LEADS_SQL = """
 SELECT cust_id, cust_name, sp_assigned, city, state, region, lead_date FROM leads
 """
+
+LEAD_CONVERSION_SQL = """
+WITH won AS (
+  SELECT l.cust_id, l.sp_assigned, min(o.order_date) - l.lead_date AS days, count(o.cust_name) AS orders,
+         coalesce(sum(o.sales_amt), 0) AS sales
+  FROM leads l LEFT JOIN lead_orders o USING (cust_name)
+  GROUP BY l.cust_id, l.cust_name, l.sp_assigned, l.lead_date
+)
+SELECT sp_assigned, count(*) AS leads, count(*) FILTER (WHERE orders > 0) AS converted,
+       100.0 * count(*) FILTER (WHERE orders > 0) / count(*) AS conversion_pct,
+       sum(orders) AS orders, sum(sales) AS sales, avg(days) AS mean_days_to_order
+FROM won GROUP BY sp_assigned
+"""

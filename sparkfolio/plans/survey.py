@@ -128,7 +128,7 @@ SHORT_LABELS = {
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def coded_answers(raw: DataFrame) -> DataFrame:
@@ -237,15 +237,24 @@ def numeric_summary(rows: DataFrame, cols=("SalaryUSD", "Age", "CodingExp")) ->
     return wide.select(F.inline(F.array(*structs)))
 
 
-def id_range(numbered: DataFrame, low: int = 101, high: int = 110) -> DataFrame:
-    return numbered.filter(F.col("Respondent").between(low, high)).select("Respondent", "Country")
+def id_range(rows: DataFrame, low: int = 101, high: int = 110) -> DataFrame:
+    """Country of the respondents that get the numbers ``low`` to ``high``; only the first ``high`` are numbered."""
+    first = rows.select("Respondent", "Country").orderBy("Respondent").limit(high)
+    number = F.row_number().over(Window.orderBy("Respondent")).cast("bigint")
+    return first.select(number.alias("Respondent"), "Country").filter(F.col("Respondent") >= low)
 
 
-def last_respondents(numbered: DataFrame, n: int = 10) -> DataFrame:
+def last_respondents(rows: DataFrame, n: int = 10) -> DataFrame:
     """The n highest renumbered respondents, ascending; after sparse forms are dropped the
     last number must equal the row count, which this tail shows at a glance."""
-    tail = numbered.orderBy(F.col("Respondent").desc()).limit(n)
-    return tail.select("Respondent", "SourceRespondent", "Country").orderBy("Respondent")
+    newest = F.col("Respondent").desc()
+    tail = rows.select("Respondent", "Country").orderBy(newest).limit(n)
+    tail = tail.withColumn("_back", F.row_number().over(Window.orderBy(newest)))
+    total = rows.agg(F.count("*").alias("_rows"))
+    numbered = tail.crossJoin(F.broadcast(total)).select(  # one-row total
+        (F.col("_rows") - F.col("_back") + 1).alias("number"), F.col("Respondent").alias("SourceRespondent"), "Country"
+    )
+    return numbered.withColumnRenamed("number", "Respondent").orderBy("Respondent")
 
 
 def social_in_country(rows: DataFrame, country: str = "India") -> DataFrame:
@@ -469,6 +478,53 @@ def country_size_summary(rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def language_popularity(rows: DataFrame, chosen: str = "Python") -> DataFrame:
+    """Respondents per language, their share of all who named one, and how many also use ``chosen``."""
+    choices = F.transform(F.split("LanguageWorkedWith", ";"), lambda c: _strip(c))
+    named = rows.select(F.array_distinct(F.array_remove(choices, "")).alias("languages")).filter(F.size("languages") > 0)
+    counts = named.select(
+        F.explode("languages").alias("language"), F.array_contains("languages", chosen).alias("_chosen")
+    ).groupBy("language").agg(F.count("*").alias("respondents"), F.count_if("_chosen").alias("with_chosen"))
+    total = named.agg(F.count("*").alias("_named"))
+    return counts.crossJoin(F.broadcast(total)).select(  # one-row total
+        "language", "respondents", (100.0 * F.col("respondents") / F.col("_named")).alias("pct"), "with_chosen"
+    )
+
+
+#: Column prefixes of the wide experience table and the education levels they stand for.
+EDUCATION_COLUMNS = {
+    "none": "No formal education",
+    "primary": "Primary school",
+    "secondary": "Secondary school",
+    "some": "Some university study without a degree",
+    "associate": "Associate degree",
+    "bachelor": "Bachelor degree",
+    "master": "Master degree",
+    "doctoral": "Doctoral degree",
+    "professional": "Professional degree",
+}
+
+
+def experience_wide(rows: DataFrame) -> DataFrame:
+    """Median, highest and lowest coding experience per country, with three columns per education level."""
+    level = F.lit("other")
+    for prefix, answer in EDUCATION_COLUMNS.items():
+        level = F.when(F.col("HighestEdLevel") == answer, prefix).otherwise(level)
+    picked = rows.filter(F.col("Country").isNotNull() & F.col("HighestEdLevel").isNotNull())
+    wide = picked.withColumn("_level", level).groupBy("Country").pivot("_level", [*EDUCATION_COLUMNS, "other"])
+    return wide.agg(F.median("CodingExp").alias("median"), F.max("CodingExp").alias("max"), F.min("CodingExp").alias("min"))
+
+
+def country_os_bars(rows: DataFrame, countries=("India", "United States")) -> DataFrame:
+    """Percent of each operating system within each country, with a bar of 0 where a country lacks one."""
+    picked = rows.filter(F.col("Country").isin(*countries) & F.col("MainOSUsed").isNotNull())
+    counts = picked.groupBy("MainOSUsed").pivot("Country", sorted(set(countries))).count().na.fill(0)
+    bars = counts.unpivot("MainOSUsed", sorted(set(countries)), "Country", "respondents")
+    share = F.col("respondents") / F.sum("respondents").over(Window.partitionBy("Country"))
+    bars = bars.withColumn("pct", round_half_even(share, 4) * 100)
+    return bars.filter(F.col("pct").isNotNull()).select("Country", "MainOSUsed", "respondents", "pct")
+
+
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "survey_answers")
 
@@ -520,12 +576,27 @@ def survey_numeric_summary(spark, source_dir):
 
 def survey_id_range(spark, source_dir):
     """Country of respondents 101 to 110 after renumbering."""
-    return id_range(renumbered(_rows(spark, source_dir)))
+    return id_range(_rows(spark, source_dir))
 
 
 def survey_last_respondents(spark, source_dir, n: int = 10):
     """The last n respondents after renumbering, with their original numbers."""
-    return last_respondents(renumbered(_rows(spark, source_dir)), n)
+    return last_respondents(_rows(spark, source_dir), n)
+
+
+def survey_language_popularity(spark, source_dir, chosen: str = "Python"):
+    """Respondents per language, and how many of them also use a chosen one."""
+    return language_popularity(_rows(spark, source_dir), chosen)
+
+
+def survey_experience_wide(spark, source_dir):
+    """Coding experience by country with one set of columns per education level."""
+    return experience_wide(_rows(spark, source_dir))
+
+
+def survey_country_os_bars(spark, source_dir, countries=("India", "United States")):
+    """The table behind a bar chart of operating systems grouped by country."""
+    return country_os_bars(_rows(spark, source_dir), countries)
 
 
 def survey_social_in_country(spark, source_dir, country: str = "India"):
@@ -686,6 +757,36 @@ SELECT row_number() OVER (ORDER BY Respondent) AS Respondent, Respondent AS Sour
 FROM rows
 """
 
+LANGUAGE_POPULARITY_SQL = f"""
+WITH {ROWS_CTE},
+named AS (
+  SELECT list_distinct(list_filter(list_transform(string_split(LanguageWorkedWith, ';'), x -> trim(x)), x -> x <> '')) AS l
+  FROM rows WHERE LanguageWorkedWith IS NOT NULL
+),
+used AS (SELECT unnest(l) AS language, list_contains(l, 'Python') AS chosen FROM named)
+SELECT language, count(*) AS respondents, 100.0 * count(*) / (SELECT count(*) FROM named WHERE len(l) > 0) AS pct,
+       count(*) FILTER (WHERE chosen) AS with_chosen
+FROM used GROUP BY language
+"""
+
+_LEVELS_SQL = [(p, f"HighestEdLevel = '{a}'") for p, a in EDUCATION_COLUMNS.items()]
+_LEVELS_SQL.append(("other", "HighestEdLevel NOT IN (" + ", ".join(f"'{a}'" for a in EDUCATION_COLUMNS.values()) + ")"))
+EXPERIENCE_WIDE_SQL = f"""
+WITH {ROWS_CTE}
+SELECT Country, {", ".join(f"{f}(CodingExp) FILTER (WHERE {w}) AS {p}_{f}" for p, w in _LEVELS_SQL for f in ("median", "max", "min"))}
+FROM rows WHERE Country IS NOT NULL AND HighestEdLevel IS NOT NULL GROUP BY Country
+"""
+
+COUNTRY_OS_BARS_SQL = f"""
+WITH {ROWS_CTE},
+picked AS (SELECT Country, MainOSUsed FROM rows WHERE Country IN ('India', 'United States') AND MainOSUsed IS NOT NULL),
+totals AS (SELECT Country, count(*) AS n FROM picked GROUP BY Country),
+systems AS (SELECT DISTINCT MainOSUsed FROM picked)
+SELECT t.Country, s.MainOSUsed, count(p.Country) AS respondents, round_even(count(p.Country) / t.n, 4) * 100 AS pct
+FROM totals t CROSS JOIN systems s LEFT JOIN picked p ON p.Country = t.Country AND p.MainOSUsed = s.MainOSUsed
+GROUP BY t.Country, s.MainOSUsed, t.n
+"""
+
 SALARY_AT_LEAST_30K_SQL = f"WITH {ROWS_CTE} SELECT count(*) FILTER (WHERE SalaryUSD >= 30000) AS respondents FROM rows"
 
 MAIN_BRANCH_SPLIT_SQL = f"""

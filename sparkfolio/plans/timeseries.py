@@ -160,7 +160,8 @@ def same_month_last_year(df: DataFrame, keys=SERIES) -> DataFrame:
 def seasonal_table(df: DataFrame, years=(1992, 1993, 1994), keys=SERIES) -> DataFrame:
     """Month-by-year table: one row per series and month number, a max-value column per year."""
     yr = F.year(MONTH)
-    picked = df.filter(yr.isin(*years))
+    span = F.col(MONTH).between(F.lit(dt.date(min(years), 1, 1)), F.lit(dt.date(max(years), 12, 31)))
+    picked = df.filter(span & yr.isin(*years))
     cells = [F.max(F.when(yr == y, F.col(VALUE))).alias(f"y{y}") for y in years]
     table = picked.groupBy(*keys, F.month(MONTH).alias("month_no")).agg(*cells)
     return table.select(

@@ -28,15 +28,33 @@ def save_table(df: DataFrame, qualified_name: str, mode: str = "errorifexists")
     df.write.format("parquet").mode(mode).saveAsTable(qualified_name)
 
 
-def create_typed_table(spark: SparkSession, qualified_name: str, ddl: str) -> None:
-    """``CREATE TABLE ... (ddl) USING parquet``: a typed, empty table."""
-    spark.sql(f"CREATE TABLE {qualified_name} ({ddl}) USING parquet")
+def create_typed_table(
+    spark: SparkSession,
+    qualified_name: str,
+    ddl: str,
+    key: list[str] | None = None,
+    references: dict[str, str] | None = None,
+) -> None:
+    """``CREATE TABLE ... (ddl) USING parquet``: a typed, empty table.
+
+    Parquet tables enforce no keys, so ``key`` and ``references`` (column to table) are
+    declared as table properties, for the jobs that check rows before they insert them.
+    """
+    declared = {"primary_key": ",".join(key or [])} | {f"references.{c}": t for c, t in (references or {}).items()}
+    properties = ", ".join(f"'{name}' = '{value}'" for name, value in declared.items() if value)
+    suffix = f" TBLPROPERTIES ({properties})" if properties else ""
+    spark.sql(f"CREATE TABLE {qualified_name} ({ddl}) USING parquet{suffix}")
 
 
 def swap_in(spark: SparkSession, staged: str, published: str) -> None:
-    """Replace ``published`` by ``staged``: drop the old table, rename the staged one."""
-    spark.sql(f"DROP TABLE IF EXISTS {published}")
+    """Replace ``published`` by ``staged``; the old table is set aside until the new one has its name."""
+    aside = f"{published}_replaced_{uuid.uuid4().hex[:10]}"
+    replaces = spark.catalog.tableExists(published)
+    if replaces:
+        spark.sql(f"ALTER TABLE {published} RENAME TO {aside}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {published}")
+    if replaces:
+        spark.sql(f"DROP TABLE {aside}")
 
 
 def publish(df: DataFrame, published: str) -> DataFrame:

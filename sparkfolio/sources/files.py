@@ -8,17 +8,25 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Outer spaces belong to the values, and a quote inside a value is doubled.
+_CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+#: A file whose values may hold line breaks is read by one task, so files are kept small.
+_CSV_FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str) -> None:
     """Headed CSV; NULL and empty text are both written as an empty, unquoted field."""
-    df.write.mode(mode).option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
+    writer = df.write.mode(mode).options(**_CSV_TEXT, nullValue="", emptyValue="")
+    writer.option("maxRecordsPerFile", _CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headed CSV with a declared schema (no inference pass); empty fields read as NULL."""
-    return spark.read.schema(schema).option("header", True).option("nullValue", "").option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_CSV_TEXT, nullValue="", multiLine=True, mode="FAILFAST").csv(path)
 
 
 def csv_write_modes(df: DataFrame, path: str) -> DataFrame:
@@ -61,10 +69,11 @@ def json_round_trip(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").json(path)
     declared = spark.read.schema(df.schema).json(path)
     inferred = spark.read.json(path)
-    if sorted(inferred.columns) != sorted(df.columns):
-        missing = sorted(set(df.columns) ^ set(inferred.columns))
-        raise AssertionError(f"inferred columns differ: {missing}")
-    aligned = inferred.select(*[inferred[c].cast(df.schema[c].dataType) for c in df.columns])
+    if unknown := set(inferred.columns) - set(df.columns):
+        raise AssertionError(f"inferred columns differ: {sorted(unknown)}")
+    # A column that is NULL in every row leaves no trace in the files.
+    found = {c: inferred[c] if c in inferred.columns else F.lit(None) for c in df.columns}
+    aligned = inferred.select(*[column.cast(df.schema[c].dataType).alias(c) for c, column in found.items()])
     if aligned.exceptAll(declared).limit(1).count() or declared.exceptAll(aligned).limit(1).count():
         raise AssertionError("values read with inference differ from the declared read")
     return declared

@@ -23,7 +23,9 @@ from sparkfolio.operators.html import CARD_SCHEMA, extract_cards
 def _existing(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(sink)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -6,6 +6,9 @@ from sparkfolio.plans import survey as sv
 from tests.oracle import assert_matches
 
 CASES = [
+    (sv.survey_language_popularity, sv.LANGUAGE_POPULARITY_SQL),
+    (sv.survey_experience_wide, sv.EXPERIENCE_WIDE_SQL),
+    (sv.survey_country_os_bars, sv.COUNTRY_OS_BARS_SQL),
     (sv.survey_clean, sv.CLEANED_SQL),
     (sv.survey_last_respondents, sv.LAST_RESPONDENTS_SQL),
     (sv.survey_salary_at_least_30k, sv.SALARY_AT_LEAST_30K_SQL),
