@@ -760,7 +760,7 @@ FROM rows
 LANGUAGE_POPULARITY_SQL = f"""
 WITH {ROWS_CTE},
 named AS (
-  SELECT list_distinct(list_filter(list_transform(string_split(LanguageWorkedWith, ';'), x -> trim(x)), x -> x <> '')) AS l
+  SELECT list_distinct(list_filter(list_transform(string_split(LanguageWorkedWith, ';'), lambda x: trim(x)), lambda x: x <> '')) AS l
   FROM rows WHERE LanguageWorkedWith IS NOT NULL
 ),
 used AS (SELECT unnest(l) AS language, list_contains(l, 'Python') AS chosen FROM named)

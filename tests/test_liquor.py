@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ CASES = [
     (liquor.liquor_store_activity, liquor.STORE_ACTIVITY_SQL),
     (liquor.city_county_lookup_job, liquor.CITY_COUNTY_LOOKUP_SQL),
     (liquor.liquor_lookup_gaps, liquor.LOOKUP_GAPS_SQL),
-    (liquor.liquor_clean, liquor.CLEANED_SQL),
     (liquor.liquor_county_monthly_trend, liquor.COUNTY_MONTHLY_TREND_SQL),
     (liquor.liquor_partitioned_export, liquor.PARTITIONED_EXPORT_SQL),
     (liquor.liquor_county_code_coverage, liquor.COUNTY_CODE_COVERAGE_SQL),
@@ -35,6 +36,17 @@ def test_matches_sql(spark, sf, odd, job, sql):
     assert_matches(job(spark, odd), sql, odd)
 
 
+def test_cleaned_lines_are_numbered_in_order(spark, sf, odd):
+    """Rows that are equal in all four sort columns may take their numbers in any order."""
+    for source in (sf, odd):
+        found = liquor.liquor_clean(spark, source)
+        assert_matches(found.drop("Row_Id"), f"SELECT * EXCLUDE (Row_Id) FROM ({liquor.CLEANED_SQL})", source)
+        rows = found.select("Row_Id", *[F.coalesce(F.col(c), F.lit(low)) for c, low in
+                            zip(liquor.ROW_ORDER, (dt.date(1900, 1, 1), "", -10**9, -1e18))]).orderBy("Row_Id").collect()
+        assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+        assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+
+
 def test_points(spark):
     df = spark.createDataFrame(
         [("POINT(-1.5 2)",), ("POINT (-1.5 2)",), ("junk",), (None,), ("point (1 2)",), ("POINT (0 0)",)], "t string"
