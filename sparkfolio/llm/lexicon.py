@@ -9,7 +9,7 @@ map into memory.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -124,8 +124,9 @@ def save_lexicon(docs: DataFrame, tokenizer_file: str) -> str:
     return folder
 
 
-@cache
+@lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str, folder: str) -> PieceEncoder:
+    """The encoder of one lexicon; a worker that outlives a job lets go of the last one's."""
     lexicon = {name: mapped(f"{folder}/{name}", kind) for name, kind in _FILES.items()}
     return PieceEncoder(load_tokenizer(tokenizer_file), known=lambda *spans: look_up(lexicon, *spans))
 
