@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkfolio.llm.storage import mapped, write_file
-from sparkfolio.llm.subwords import GROUP_CHARS, PieceEncoder, load_tokenizer
+from sparkfolio.llm.subwords import PieceEncoder, load_tokenizer
 from sparkfolio.llm.text_arrays import groups
 from sparkfolio.session import fresh_folder
 
@@ -124,16 +124,17 @@ def save_lexicon(docs: DataFrame, tokenizer_file: str) -> str:
     return folder
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    """One tokenizer per worker, for both directions."""
+    return load_tokenizer(path)
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str, folder: str) -> PieceEncoder:
     """The encoder of one lexicon; a worker that outlives a job lets go of the last one's."""
     lexicon = {name: mapped(f"{folder}/{name}", kind) for name, kind in _FILES.items()}
-    return PieceEncoder(load_tokenizer(tokenizer_file), known=lambda *spans: look_up(lexicon, *spans))
-
-
-@cache
-def _decoder(tokenizer_file: str) -> Tokenizer:
-    return load_tokenizer(tokenizer_file)
+    return PieceEncoder(_tokenizer(tokenizer_file), known=lambda *spans: look_up(lexicon, *spans))
 
 
 def encoded_text(tokenizer_file: str, lexicon: str, text: str = "text") -> Column:
@@ -147,7 +148,7 @@ def encoded_text(tokenizer_file: str, lexicon: str, text: str = "text") -> Colum
     def encoded(batch: pa.Array) -> pa.Array:
         texts = [t or "" for t in batch.to_pylist()]
         ids, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-        for part in groups(texts, GROUP_CHARS):
+        for part in groups(texts):
             own, ends = _encoder(tokenizer_file, lexicon).encode(texts[part])
             sizes.append(np.diff(ends, prepend=0))
             ids.append(own)
@@ -162,7 +163,7 @@ def decoded_text(tokenizer_file: str, ids: str = "ids") -> Column:
 
     @F.arrow_udf("string")
     def decoded(batch: pa.Array) -> pa.Array:
-        tokenizer = _decoder(tokenizer_file)
+        tokenizer = _tokenizer(tokenizer_file)
         out = []
         for start in range(0, len(batch), 500):
             out += tokenizer.decode_batch(batch.slice(start, 500).to_pylist(), skip_special_tokens=False)

@@ -11,9 +11,7 @@ from tokenizers import Tokenizer
 from sparkfolio.llm.text_arrays import BETWEEN, code_points, runs, space_separated, span_hashes
 
 #: A worker remembers the ids of at most so many pieces; further ones are encoded each time.
-REMEMBERED = 400_000
-#: Characters that are encoded at a time.
-GROUP_CHARS = 1 << 19
+REMEMBERED = 200_000
 
 #: White space beyond ASCII, by the widest definition in use.
 _MAYBE_WHITE = [0x7F, 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x2060, 0x3000]

@@ -14,7 +14,7 @@ _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _WORD = 2**64
 
 
-def groups(texts: list[str], chars: int = 1 << 21) -> Iterator[slice]:
+def groups(texts: list[str], chars: int = 1 << 19) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``chars`` characters each."""
     first = total = 0
     for i, text in enumerate(texts):
