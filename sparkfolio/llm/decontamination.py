@@ -25,6 +25,8 @@ from sparkfolio.llm.text_arrays import code_points, groups, letter_runs, shingle
 SHINGLE_WORDS, OVERLAP = 5, 0.8
 #: The least share of the question and of the answer, each by itself.
 PART_OVERLAP = 0.5
+#: An answer may stand so many words before or after its question.
+NEAR_WORDS = 32
 #: Share of its own BM25 score that an item must reach to be compared.
 SCORE = 0.5
 #: Longer items are indexed in even parts of at most so many words.
@@ -111,23 +113,44 @@ class ItemIndex:
             place, entry = divmod(found, len(self.item_ids))
             text = int(np.searchsorted(first_passage, place, side="right")) - 1
             start = int(begins[text]) + (place - int(first_passage[text]) - 1) * self.stride
-            passage_words = words[max(start, begins[text]) : min(start + 2 * self.stride, ends[text])]
+            reach = len(self.words[entry]) + NEAR_WORDS
+            passage_words = words[max(start - reach, begins[text]) : min(start + 2 * self.stride + reach, ends[text])]
             question, answer, whole = self._overlap(entry, passage_words)
             if whole >= OVERLAP and min(question, answer) >= PART_OVERLAP:
                 yield text, entry, min(value, 1.0), question, answer
 
     def _overlap(self, entry: int, passage: np.ndarray) -> tuple[float, float, float]:
         """Shares of the question's, the answer's and all words that lie in shared shingles."""
-        own = self.words[entry]
-        size = min(SHINGLE_WORDS, len(own))
-        if len(passage) < size:
-            return 0.0, 0.0, 0.0
-        shared = np.isin(shingle_hashes(own, size), shingle_hashes(passage, size))
-        covered = np.convolve(shared, np.ones(size)) > 0
+        covered = _covered(self.words[entry], self.question_words[entry], passage)
         question, answer = np.split(covered, [self.question_words[entry]])
         return (*(float(x.mean()) if len(x) else 1.0 for x in (question, answer)), float(covered.mean()))
 
 
+def _shared(own: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of ``own`` lie in shingles shared with the passage, and where those start in the passage."""
+    size = min(SHINGLE_WORDS, len(own))
+    if not size or len(passage) < size:
+        return np.zeros(len(own), bool), np.zeros(0, np.int64)
+    ours, theirs = shingle_hashes(own, size), shingle_hashes(passage, size)
+    return np.convolve(np.isin(ours, theirs), np.ones(size)) > 0.5, np.flatnonzero(np.isin(theirs, ours))
+
+
+def _covered(own: np.ndarray, question_words: int, passage: np.ndarray) -> np.ndarray:
+    """Which words of an item the passage holds.
+
+    Shingles may run across the end of the question. Question and answer also have shingles
+    of their own, so that an answer counts when other words stand between the two.
+    """
+    covered, _ = _shared(own, passage)
+    question, answer = np.split(own, [question_words])
+    asked, places = _shared(question, passage)
+    if len(answer) and len(places):
+        reach = NEAR_WORDS + len(answer)
+        near = passage[max(0, places[0] - reach) : places[-1] + min(SHINGLE_WORDS, len(question)) + reach]
+        covered |= np.r_[asked, _shared(answer, near)[0]]
+    return covered
+
+
 def _expanded(rows: np.ndarray, terms: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Repeat every row for each posting of its term."""
     sizes = starts[terms + 1] - starts[terms]

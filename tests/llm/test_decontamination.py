@@ -32,3 +32,17 @@ def test_without_items_or_documents(spark):
     items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
     assert benchmark_matches(documents(spark, []), items).count() == 0
     assert benchmark_matches(documents(spark, [(1, "one two")]), items.limit(0)).count() == 0
+
+
+def test_short_answers_are_found_apart_from_their_question(spark):
+    question = "Which river runs through the old town of the northern valley?"
+    items = spark.createDataFrame([(1, f"{question} The Arle.")], "item_id long, text string")
+    rows = [
+        (1, f"{question} Answer: the Arle."),
+        (2, f"{question} (a) the Bourne (b) the Cole (c) the Arle"),
+        (3, f"{question} Nobody knows."),
+        (4, f"{question} " + "word " * 60 + "the Arle"),
+        (5, "They walked along the Arle."),
+    ]
+    found = benchmark_matches(documents(spark, rows), items).collect()
+    assert sorted((r["doc_id"], r["answer_overlap"]) for r in found) == [(1, 1.0), (2, 1.0)]
