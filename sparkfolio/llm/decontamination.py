@@ -6,6 +6,8 @@ passage is a query. As in block-max WAND, each term knows its largest impact in
 whole index and in every block of items, and only blocks whose largest impacts can
 together reach the threshold are scored. The tests are made for all passages of a
 batch at once. Items that reach the threshold are then compared word by word.
+Long items are indexed in parts, which only find places; the comparison is always with
+the whole item.
 """
 
 from __future__ import annotations
@@ -66,11 +68,16 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Postings of one index, sorted by term and entry, with the largest impacts per term and block."""
+    """Postings of one index, sorted by term and entry, with the largest impacts per term and block.
 
-    item_ids: np.ndarray
+    ``item`` is the number of each entry's item; ``words`` and ``question_words`` are those of whole items.
+    """
+
+    item_ids: list[int]
     words: list[np.ndarray]
-    question_words: np.ndarray
+    question_words: list[int]
+    item: np.ndarray
+    stride: int
     terms: np.ndarray
     starts: np.ndarray
     entry: np.ndarray
@@ -80,12 +87,8 @@ class ItemIndex:
     block: np.ndarray
     block_largest: np.ndarray
 
-    @property
-    def stride(self) -> int:
-        return max(len(w) for w in self.words)
-
     def search(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
-        """(text, entry, score, question overlap, answer overlap) of every item found.
+        """(text, item, score, question overlap, answer overlap) of every item found.
 
         Passages are two strides long and start one stride apart, so each entry fits into one.
         """
@@ -101,29 +104,41 @@ class ItemIndex:
         count = int(first_passage[-1]) + 1
         able = np.bincount(passage, self.largest[term], count) >= SCORE
         passage, term = passage[able[passage]], term[able[passage]]
-        blocks = -(-len(self.item_ids) // _BLOCK)
+        blocks = -(-len(self.item) // _BLOCK)
         row, posting = _expanded(passage, term, self.block_starts)
         open_blocks = np.bincount(row * blocks + self.block[posting], self.block_largest[posting], count * blocks) >= SCORE
         able = open_blocks.reshape(count, blocks).any(axis=1)[passage]
         row, posting = _expanded(passage[able], term[able], self.starts)
         able = open_blocks[row * blocks + self.entry[posting] // _BLOCK]
-        pair, where = np.unique(row[able] * len(self.item_ids) + self.entry[posting[able]], return_inverse=True)
+        pair, where = np.unique(row[able] * len(self.item) + self.entry[posting[able]], return_inverse=True)
         score = np.bincount(where, self.impact[posting[able]], len(pair))
+        places: dict[tuple[int, int], list[tuple[int, int, float]]] = {}
         for found, value in zip(pair[score >= SCORE].tolist(), score[score >= SCORE].tolist()):
-            place, entry = divmod(found, len(self.item_ids))
+            place, entry = divmod(found, len(self.item))
             text = int(np.searchsorted(first_passage, place, side="right")) - 1
             start = int(begins[text]) + (place - int(first_passage[text]) - 1) * self.stride
-            reach = len(self.words[entry]) + NEAR_WORDS
-            passage_words = words[max(start - reach, begins[text]) : min(start + 2 * self.stride + reach, ends[text])]
-            question, answer, whole = self._overlap(entry, passage_words)
-            if whole >= OVERLAP and min(question, answer) >= PART_OVERLAP:
-                yield text, entry, min(value, 1.0), question, answer
-
-    def _overlap(self, entry: int, passage: np.ndarray) -> tuple[float, float, float]:
-        """Shares of the question's, the answer's and all words that lie in shared shingles."""
-        covered = _covered(self.words[entry], self.question_words[entry], passage)
-        question, answer = np.split(covered, [self.question_words[entry]])
-        return (*(float(x.mean()) if len(x) else 1.0 for x in (question, answer)), float(covered.mean()))
+            item = int(self.item[entry])
+            reach = len(self.words[item]) + NEAR_WORDS
+            span = max(start - reach, int(begins[text])), min(start + 2 * self.stride + reach, int(ends[text]))
+            places.setdefault((text, item), []).append((*span, value))
+        for (text, item), spans in places.items():
+            covered = np.zeros(len(self.words[item]), bool)
+            for start, stop in _merged(spans):
+                covered |= _covered(self.words[item], self.question_words[item], words[start:stop])
+            question, answer = (float(x.mean()) if len(x) else 1.0 for x in np.split(covered, [self.question_words[item]]))
+            if covered.mean() >= OVERLAP and min(question, answer) >= PART_OVERLAP:
+                yield text, item, min(max(value for *_, value in spans), 1.0), question, answer
+
+
+def _merged(spans: list[tuple[int, int, float]]) -> list[list[int]]:
+    """Start and end of the stretches that the spans cover together."""
+    out: list[list[int]] = []
+    for start, stop, _ in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], stop)
+        else:
+            out.append([start, stop])
+    return out
 
 
 def _shared(own: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +174,7 @@ def _expanded(rows: np.ndarray, terms: np.ndarray, starts: np.ndarray) -> tuple[
 
 
 def _index(entries: pa.Table, terms: pa.Table) -> ItemIndex:
-    """``terms`` has the word, entry and BM25 impact of every posting."""
+    """``terms`` has the word, entry and BM25 impact of every posting; ``entries`` are in order, all parts of an item together."""
     term, at = np.unique(terms["word"].to_numpy().astype(np.uint64), return_inverse=True)
     numbers = {key: i for i, key in enumerate(zip(entries["item_id"].to_pylist(), entries["first"].to_pylist()))}
     entry = np.array([numbers[k] for k in zip(terms["item_id"].to_pylist(), terms["first"].to_pylist())])
@@ -173,10 +188,14 @@ def _index(entries: pa.Table, terms: pa.Table) -> ItemIndex:
     block_key, where = np.unique(at * blocks + entry // _BLOCK, return_inverse=True)
     block_largest = np.zeros(len(block_key))
     np.maximum.at(block_largest, where, impact)
+    parts = [np.array(w, np.int64).astype(np.uint64) for w in entries["words"].to_pylist()]
+    firsts = np.flatnonzero(entries["first"].to_numpy() == 0)
     return ItemIndex(
-        entries["item_id"].to_numpy(),
-        [np.array(w, np.int64).astype(np.uint64) for w in entries["words"].to_pylist()],
-        entries["question_words"].to_numpy(),
+        [entries["item_id"][int(i)].as_py() for i in firsts],
+        [np.concatenate(parts[a:b]) for a, b in zip(firsts, [*firsts[1:], len(parts)])],
+        np.add.reduceat(entries["question_words"].to_numpy(), firsts).tolist(),
+        np.cumsum(entries["first"].to_numpy() == 0) - 1,
+        max(map(len, parts)),
         term,
         np.searchsorted(at, np.arange(len(term) + 1)),
         entry,
@@ -205,8 +224,10 @@ def item_indexes(items: DataFrame) -> list[ItemIndex]:
     postings = postings.join(seen, "word").select(*key, "word", impact.alias("impact"))
     found = []
     for piece in range(pieces):
-        own = F.pmod(F.xxhash64(*key), F.lit(pieces)) == piece
-        found.append(_index(entries.where(own).orderBy(*key).toArrow(), postings.where(own).toArrow()))
+        own = F.pmod(F.xxhash64(*key[:-1]), F.lit(pieces)) == piece
+        rows = entries.where(own).orderBy(*key).toArrow()
+        if len(rows):
+            found.append(_index(rows, postings.where(own).toArrow()))
     return found
 
 
@@ -217,8 +238,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     answer and what comes before as its question; an item of one sentence is all
     question. Case, punctuation and white space don't matter. Returns doc_id,
     item_id, score (share of the item's BM25 score), question_overlap and
-    answer_overlap (shares of words in shared shingles), at the best place of the
-    document. Null and empty texts match nothing, items without an id or words are
+    answer_overlap (shares of words in shared shingles), over all matching places of
+    the document. The score of a long item is that of its best part. Null and empty texts match nothing, items without an id or words are
     left out, of items with the same id the one with the least text is used, and rows of documents that
     share an id, or have none, are reported each for itself.
     """
@@ -229,12 +250,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
             for batch in batches:
                 texts = [t or "" for t in batch["text"].to_pylist()]
                 ids = batch["doc_id"].to_pylist()
-                best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for part in groups(texts):
-                    for text, entry, *measures in index.search(*_words(texts[part])):
-                        key = part.start + text, int(index.item_ids[entry])
-                        best[key] = max(best.get(key, (0.0, 0.0, 0.0)), tuple(measures))
-                rows = [(ids[text], item, *measures) for (text, item), measures in best.items()]
+                rows = [
+                    (ids[part.start + text], index.item_ids[item], *measures)
+                    for part in groups(texts)
+                    for text, item, *measures in index.search(*_words(texts[part]))
+                ]
                 columns = list(zip(*rows)) or [[]] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
                 names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]

@@ -46,3 +46,16 @@ def test_short_answers_are_found_apart_from_their_question(spark):
     ]
     found = benchmark_matches(documents(spark, rows), items).collect()
     assert sorted((r["doc_id"], r["answer_overlap"]) for r in found) == [(1, 1.0), (2, 1.0)]
+
+
+def test_long_items_are_judged_as_a_whole(spark):
+    passage = " ".join(f"p{i}" for i in range(150))
+    items = spark.createDataFrame([(1, f"{passage}? The answer is seven green boats.")], "item_id long, text string")
+    rows = [
+        (1, f"{passage}? The answer is seven green boats."),
+        (2, passage),
+        (3, " ".join(passage.split()[:60])),
+        (4, f"{passage}? So they say: the answer is seven green boats."),
+    ]
+    found = benchmark_matches(documents(spark, rows), items).collect()
+    assert sorted(r["doc_id"] for r in found) == [1, 4]
