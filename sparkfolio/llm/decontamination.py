@@ -35,6 +35,8 @@ SCORE = 0.5
 ENTRY_WORDS = 64
 #: An index holds about so many entries; a larger benchmark takes several, each with its own pass.
 ENTRIES_PER_INDEX = 4000
+#: What names an entry: its item's id, which may be null or repeated, the item's hash, and its first word.
+_KEY = ["item_id", "item", "first"]
 _BLOCK = 8
 _K1, _B = 1.2, 0.75
 
@@ -49,7 +51,10 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split every item into entries: its words in order and the number that belong to the question."""
+    """Split every item into entries: its words in order and the number that belong to the question.
+
+    ``item`` is a hash of the whole item, which tells items with the same id apart.
+    """
     for batch in batches:
         out = []
         for item_id, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist()):
@@ -57,12 +62,13 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, _ = _words([text])
             question = len(_words([parts[1]])[0]) if parts else len(words)
             count = -(-len(words) // ENTRY_WORDS)
+            item = int(shingle_hashes(np.r_[words, np.uint64(question)], len(words) + 1)[0].astype(np.int64))
             for own in np.array_split(np.arange(len(words)), count) if count else []:
                 asked = int(np.clip(question - own[0], 0, len(own)))
-                out.append((item_id, int(own[0]), words[own].astype(np.int64).tolist(), asked))
+                out.append((item_id, item, int(own[0]), words[own].astype(np.int64).tolist(), asked))
         yield pa.RecordBatch.from_pylist(
-            [dict(zip(("item_id", "first", "words", "question_words"), x)) for x in out],
-            pa.schema([("item_id", pa.int64()), ("first", pa.int64()), ("words", pa.list_(pa.int64())), ("question_words", pa.int64())]),
+            [dict(zip(("item_id", "item", "first", "words", "question_words"), x)) for x in out],
+            pa.schema([*((name, pa.int64()) for name in ("item_id", "item", "first")), ("words", pa.list_(pa.int64())), ("question_words", pa.int64())]),
         )
 
 
@@ -176,8 +182,8 @@ def _expanded(rows: np.ndarray, terms: np.ndarray, starts: np.ndarray) -> tuple[
 def _index(entries: pa.Table, terms: pa.Table) -> ItemIndex:
     """``terms`` has the word, entry and BM25 impact of every posting; ``entries`` are in order, all parts of an item together."""
     term, at = np.unique(terms["word"].to_numpy().astype(np.uint64), return_inverse=True)
-    numbers = {key: i for i, key in enumerate(zip(entries["item_id"].to_pylist(), entries["first"].to_pylist()))}
-    entry = np.array([numbers[k] for k in zip(terms["item_id"].to_pylist(), terms["first"].to_pylist())])
+    numbers = {key: i for i, key in enumerate(zip(*(entries[c].to_pylist() for c in _KEY)))}
+    entry = np.array([numbers[k] for k in zip(*(terms[c].to_pylist() for c in _KEY))])
     order = np.lexsort((entry, at))
     at, entry = at[order], entry[order]
     impact = terms["impact"].to_numpy()[order]
@@ -210,22 +216,23 @@ def _index(entries: pa.Table, terms: pa.Table) -> ItemIndex:
 def item_indexes(items: DataFrame) -> list[ItemIndex]:
     """Index the benchmark in pieces of bounded size; term statistics cover all items."""
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    items = items.where("item_id is not null and text is not null").groupBy("item_id").agg(F.min("text").alias("text"))
-    key = ["item_id", "first"]
-    entries = items.mapInArrow(_entries, "item_id long, first long, words array<long>, question_words long")
+    entries = items.where("text is not null").distinct().mapInArrow(
+        _entries, "item_id long, item long, first long, words array<long>, question_words long"
+    )
+    entries = entries.dropDuplicates(_KEY)
     sizes = entries.agg(F.count("*").alias("n"), F.avg(F.size("words")).alias("words")).first()
     pieces = -(-sizes["n"] // ENTRIES_PER_INDEX)
-    postings = entries.select(*key, F.size("words").alias("size"), F.explode("words").alias("word"))
-    postings = postings.groupBy(*key, "size", "word").agg(F.count("*").alias("times"))
+    postings = entries.select(*_KEY, F.size("words").alias("size"), F.explode("words").alias("word"))
+    postings = postings.groupBy(*_KEY, "size", "word").agg(F.count("*").alias("times"))
     seen = postings.groupBy("word").agg(F.count("*").alias("entries"))
     rarity = F.log(1 + (sizes["n"] - F.col("entries") + 0.5) / (F.col("entries") + 0.5))
     length = 1 - _B + _B * F.col("size") / F.lit(sizes["words"] or 1)
     impact = rarity * F.col("times") * (_K1 + 1) / (F.col("times") + _K1 * length)
-    postings = postings.join(seen, "word").select(*key, "word", impact.alias("impact"))
+    postings = postings.join(seen, "word").select(*_KEY, "word", impact.alias("impact"))
     found = []
     for piece in range(pieces):
-        own = F.pmod(F.xxhash64(*key[:-1]), F.lit(pieces)) == piece
-        rows = entries.where(own).orderBy(*key).toArrow()
+        own = F.pmod(F.xxhash64(*_KEY[:-1]), F.lit(pieces)) == piece
+        rows = entries.where(own).orderBy(*_KEY).toArrow()
         if len(rows):
             found.append(_index(rows, postings.where(own).toArrow()))
     return found
@@ -239,9 +246,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     question. Case, punctuation and white space don't matter. Returns doc_id,
     item_id, score (share of the item's BM25 score), question_overlap and
     answer_overlap (shares of words in shared shingles), over all matching places of
-    the document. The score of a long item is that of its best part. Null and empty texts match nothing, items without an id or words are
-    left out, of items with the same id the one with the least text is used, and rows of documents that
-    share an id, or have none, are reported each for itself.
+    the document. The score of a long item is that of its best part. Null and empty texts match nothing, and
+    items without words are left out. Different items that share an id, or have none,
+    are searched each for itself, and so are rows of documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 

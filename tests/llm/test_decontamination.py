@@ -59,3 +59,10 @@ def test_long_items_are_judged_as_a_whole(spark):
     ]
     found = benchmark_matches(documents(spark, rows), items).collect()
     assert sorted(r["doc_id"] for r in found) == [1, 4]
+
+
+def test_items_that_share_an_id_or_have_none(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(12)) for name in "abcd"]
+    items = spark.createDataFrame([*zip([0, 0, None, None], texts), (0, texts[0] + "!")], "item_id long, text string")
+    found = benchmark_matches(documents(spark, [*enumerate(texts)]), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 0), (2, None), (3, None)} and len(found) == 4
