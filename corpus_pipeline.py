@@ -23,10 +23,14 @@ from sparkfolio.llm.storage import stored
 from sparkfolio.sources.tables import read_table
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is (left_semi) or isn't (left_anti) among ``ids``; a null id equals another."""
-    listed = ids.select(F.col("doc_id").alias("listed")).distinct()
-    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("listed")), how)
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a unique number in each row, and (doc_id, text) with that number as the id.
+
+    The numbers are stored, so that they stay the same however often the rows are read.
+    Decisions on a row then hold for that row alone, even if its id is null or repeated.
+    """
+    keyed = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+    return keyed, keyed.select(F.col("row_number").alias("doc_id"), "text")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,13 +40,21 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of every group; rows that share an id stay or go together."""
-    return _with_ids(docs, near_duplicate_groups(docs).where("kept"), "left_semi")
+    """One row of every group: the one with the smallest id, or any if none has an id."""
+    keyed, texts = _keyed(docs)
+    members = near_duplicate_groups(texts).select(F.col("doc_id").alias("row_number"), "component_id")
+    members = members.join(keyed.select("row_number", "doc_id"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
+    kept = members.groupBy("component_id").agg(first.alias("row_number"))
+    return keyed.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    return _with_ids(docs, benchmark_matches(docs, read_table(spark, source_dir, "benchmark")), "left_anti")
+    keyed, texts = _keyed(docs)
+    leaks = benchmark_matches(texts, read_table(spark, source_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("row_number")).distinct()
+    return keyed.join(leaks, "row_number", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from sparkfolio.llm.queries import benchmark_leaks
+from tests.llm.frames import documents
 
 
 def test_every_stage_keeps_its_promise(spark, sf):
@@ -25,3 +26,14 @@ def test_odd_documents_pass_through(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, source)
         assert docs.count() == 0
+
+
+def test_rows_without_an_id_or_with_the_same_one_are_judged_each_for_itself(spark, sf):
+    leak = spark.read.parquet(f"{sf}/benchmark.parquet").first()["text"]
+    one, two = (" ".join(f"{name}{i}" for i in range(30)) for name in "ab")
+    rows = [(None, leak), (None, one), (None, one), (None, two), (7, leak), (7, two), (7, two), (3, two)]
+    docs = documents(spark, rows)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in clean) == sorted((i or 0, t) for i, t in rows if t != leak)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, one), (3, two), (7, leak)])
