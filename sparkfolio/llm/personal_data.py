@@ -49,27 +49,30 @@ def _ascii_of() -> dict[int, str]:
 _LOOK_ALIKES = re.compile("[\u0370-\u04ff\u2460-\u2473\ufe50-\ufe6f\uff01-\uff5e\U0001d400-\U0001d7ff]")
 _SPELLED_DIGIT = "|".join(_DIGIT_WORDS)
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
-#: Invisible characters; runs of seven or more spelled digits; "at" and "dot" in brackets;
+#: Invisible characters; runs of spelled digits; "at" and "dot" in brackets;
 #: a bare " at " or " dot " only where a bare " dot " follows within the same address.
 _DISGUISE = re.compile(
     rf"(?P<nothing>[\u200b-\u200d\u2060\ufeff\xad])"
-    rf"|\b(?P<digits>(?:{_SPELLED_DIGIT})(?:[\s-](?:{_SPELLED_DIGIT})){{6,}})\b"
+    rf"|\b(?P<digits>(?:{_SPELLED_DIGIT})(?:[\s-](?:{_SPELLED_DIGIT}))*)\b"
     rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w) at (?=[a-z0-9-]+(?: dot [a-z0-9-]+)+))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|(?<=\w) dot (?=[a-z0-9]))",
     re.IGNORECASE,
 )
 _BRACKETED = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
+#: A spelled digit next to another digit, as in every identifier that holds one.
+_SPELLED_NEAR_DIGIT = re.compile(
+    rf"(?:[0-9]|{_SPELLED_DIGIT})[\s().-]+(?:{_SPELLED_DIGIT})\b|\b(?:{_SPELLED_DIGIT})[\s().-]+[0-9]"
+)
 _INVISIBLE = re.compile("[\u200b-\u200d\u2060\ufeff\xad]")
 
 
 def _maybe_disguised(text: str) -> bool:
     """A quick test that is true for every text in which ``_DISGUISE`` can matter."""
-    lower = text.lower().replace("\n", " ").replace("-", " ")
-    # Of seven spelled digits in a row at least three have blanks of their own around them.
+    lower = text.lower()
     return (
         " dot " in lower
-        or sum(lower.count(f" {word} ") for word in _DIGIT_WORDS) >= 3
         or _BRACKETED.search(lower) is not None
+        or _SPELLED_NEAR_DIGIT.search(lower) is not None
         or not text.isascii() and _INVISIBLE.search(text) is not None
     )
 
@@ -108,17 +111,27 @@ def plain_identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _without_email_words(text: str, plain: list[tuple[int, int, int]]) -> str:
+    """``text`` with other letters in plain e-mail addresses, so that "a@b.one two" has no run of digits."""
+    pieces, done = [], 0
+    for kind, start, end in plain:
+        if kind == 0:
+            pieces += [text[done:start], re.sub("[A-Za-z]", "x", text[start:end])]
+            done = end
+    return "".join([*pieces, text[done:]])
+
+
 def disguised_identifiers(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the rewritten text shows, at their source spans."""
     alike = not text.isascii() and _LOOK_ALIKES.search(text)
-    maybe = _maybe_disguised(text)
+    same_length = text.translate(_ascii_of()) if alike else text
+    maybe = _maybe_disguised(same_length)
     if not alike and not maybe:
         return []
-    same_length = text.translate(_ascii_of()) if alike else text
     pieces, size, done = [], 0, 0
     # From each target position on, source positions run along; a rewritten character has its own span.
     targets, starts, ends = [0], [0], [None]
-    for m in _DISGUISE.finditer(same_length) if maybe else ():
+    for m in _DISGUISE.finditer(_without_email_words(same_length, plain)) if maybe else ():
         if m["digits"]:
             words = list(re.finditer(r"[^\s-]+", m[0]))
             new = [(_DIGIT_WORDS[w[0].lower()], m.start() + w.start(), m.start() + w.end()) for w in words]

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparkfolio.llm.personal_data import _emails, disguised_identifiers, personal_spans, plain_identifiers, redacted
+from sparkfolio.llm.queries import personal_data
 from tests.llm.frames import documents
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -34,6 +35,13 @@ def test_disguises_map_back_to_the_source():
             "four one one one one one one one one one one one one one one one"
         ],
         "10[.]0[.]0[.]1": ["10[.]0[.]0[.]1"],
+        "john［at］example.com": ["john［at］example.com"],
+        "jo аt site dоt org": ["jo аt site dоt org"],  # Cyrillic а and о
+        "call +1 five five five 867 5309 now": ["+1 five five five 867 5309"],
+        "+1 555 867 530 nine": ["+1 555 867 530 nine"],
+        "one nine two dot one six eight dot zero dot one": ["one nine two dot one six eight dot zero dot one"],
+        "at 10.0.0.one": ["10.0.0.one"],
+        "ask a@b.one two or three times, or one two@b.org": [],
         "meet at noon. The dot is at the end of one two three": [],
     }
     for text, expected in cases.items():
@@ -51,3 +59,10 @@ def test_spans_and_redaction_on_odd_rows(spark):
     texts = [r["text"] for r in clean.collect()]
     assert texts == ["<email> <phone>", None, "", "x" * 300_000 + " <email>", "<email>"]
     assert redacted(documents(spark, [])).count() == 0
+
+
+def test_every_kind_is_counted(spark, sf):
+    for row in personal_data(spark, sf).collect():
+        listed = [span.split(":")[0] for span in row["spans"].split(",")]
+        assert all(row[f"n_{kind}"] <= listed.count(kind) for kind in ("email", "ip", "card", "phone"))
+    assert personal_data(spark, sf).where("n_email > 0").count() > 0
