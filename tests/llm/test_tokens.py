@@ -69,7 +69,7 @@ def test_digests_of_the_corpus(spark, sf):
 
 def _expected(tokenizer, rows):
     start = 0
-    for doc_id, text in sorted((i, t or "") for i, t in rows if i is not None):
+    for doc_id, text in sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
         yield doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
@@ -79,7 +79,7 @@ def test_token_files_read_back(spark, sf, tmp_path):
     tokenizer = load_tokenizer(BYTE)
     rows = [(i * 7 % 50, f"text {i}\n\n  of  ten") for i in range(60)] + [(-5, None), (99, ""), (None, "x"), (98, "ab " * 90_000)]
     write_token_files(documents(spark, rows), str(tmp_path / "set"), BYTE, end_id=2)
-    assert sorted(map(tuple, read_token_files(spark, str(tmp_path / "set"), 7).collect())) == sorted(_expected(tokenizer, rows))
+    assert sorted(map(tuple, read_token_files(spark, str(tmp_path / "set"), 7).collect()), key=lambda r: r[1]) == list(_expected(tokenizer, rows))
     write_token_files(documents(spark, []), str(tmp_path / "none"), BYTE, end_id=2)
     assert token_set(str(tmp_path / "none")) == [] and read_token_files(spark, str(tmp_path / "none")).count() == 0
     corpus = [tuple(r) for r in spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text").collect()]
