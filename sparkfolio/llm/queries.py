@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.llm.decontamination import benchmark_matches
 from sparkfolio.llm.host_rules import judge_by_host
+from sparkfolio.llm.languages import language, train_languages
 from sparkfolio.llm.lexicon import decoded_text, encoded_text, save_lexicon
 from sparkfolio.llm.licences import document_licences
 from sparkfolio.llm.near_duplicates import near_duplicate_groups
@@ -121,3 +122,11 @@ def host_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence sentences and licences of every document."""
     return document_licences(read_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, from its text alone."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    model = train_languages(docs.where(~in_held_out_fold()))
+    found = docs.select("doc_id", in_held_out_fold().alias("held_out"), language(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
