@@ -14,13 +14,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.storage import stored
 from sparkfolio.llm.text_arrays import BETWEEN, code_points, groups, rolling_hashes
 
-#: At most so many texts of each language are used to fit the model.
+#: About so many texts of each language are used to fit the model.
 SAMPLE_ROWS = 1000
 #: A text is ambiguous if the best language is less likely than this.
 CLEAR = 0.8
@@ -118,12 +118,10 @@ class LanguageModel:
 
 
 def _sample(docs: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` documents per language, picked by a hash of their ids before any text is read."""
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
-    chosen = F.broadcast(ids.select("doc_id").distinct())  # at most ``rows`` for each language
-    return known.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi").select("lang", "text")
+    """About ``rows`` texts of each language, drawn at random; all of them if there are fewer."""
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    counts = known.groupBy("lang").agg(F.count("*").alias("texts"))  # one row per language
+    return known.join(F.broadcast(counts), "lang").where(F.rand(1) * F.col("texts") < rows).select("lang", "text")
 
 
 def _gram_shares(sample: DataFrame) -> DataFrame:
@@ -149,7 +147,7 @@ def _gram_shares(sample: DataFrame) -> DataFrame:
 
 
 def train_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit a model to the languages of ``docs`` (doc_id, text, lang), from at most ``rows`` texts of each.
+    """Fit a model to the languages of ``docs`` (doc_id, text, lang), from about ``rows`` texts of each.
 
     Rows with a null text or language teach nothing; repeated rows count as often as
     they occur. With one language, every text with letters is in that language; with
