@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.cleaning import null_count
+from sparkfolio.operators.quantiles import column_quantiles
+from sparkfolio.operators.reshape import transpose
 
 
 def _long_form(wide_row: DataFrame, structs) -> DataFrame:
@@ -55,31 +57,25 @@ def nulls_per_row(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.groupBy(null_count(cols).alias("nulls_in_row")).agg(F.count("*").alias("lines"))
 
 
-STATISTICS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
+_QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
+STATISTICS = ["count", "mean", "std", "min", *_QUARTILES, "max"]
 
 
-def describe(df: DataFrame, cols: list[str]) -> DataFrame:
+def describe(df: DataFrame, cols: list[str], statistics=STATISTICS) -> DataFrame:
     """Summary table, one row per statistic and one double column per measure.
 
-    Quartiles are exact, interpolating linearly at position ``p * (n - 1)``
-    (Spark's ``percentile``); NULLs are skipped; ``std`` is the sample deviation.
+    Quartiles are exact, interpolating linearly at position ``p * (n - 1)``;
+    NULLs are skipped; ``std`` is the sample deviation.
     """
-    fns = {
-        "count": lambda c: F.count(c),
-        "mean": lambda c: F.avg(c),
-        "std": lambda c: F.stddev_samp(c),
-        "min": lambda c: F.min(c),
-        "25%": lambda c: F.percentile(c, 0.25),
-        "50%": lambda c: F.percentile(c, 0.5),
-        "75%": lambda c: F.percentile(c, 0.75),
-        "max": lambda c: F.max(c),
-    }
-    aggs = [fns[s](F.col(c).cast("double")).cast("double").alias(f"{s}|{c}") for s in STATISTICS for c in cols]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(F.lit(s).alias("statistic"), *[F.col(f"`{s}|{c}`").alias(c) for c in cols]) for s in STATISTICS
-    ]
-    return _long_form(wide, structs)
+    fns = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    plain = [s for s in statistics if s in fns]
+    wide = df.agg(*[fns[s](F.col(c).cast("double")).cast("double").alias(f"{s}|{c}") for s in plain for c in cols])
+    per_column = _long_form(
+        wide, [F.struct(F.lit(c).alias("column_name"), *[F.col(f"`{s}|{c}`").alias(s) for s in plain]) for c in cols]
+    )
+    quartiles = column_quantiles(df, cols, **{s: _QUARTILES[s] for s in statistics if s in _QUARTILES})
+    table = per_column.join(quartiles, "column_name", "left")
+    return transpose(table, "column_name", {c: c for c in cols}, "statistic", list(statistics))
 
 
 _INT_PATTERN = r"^[+-]?[0-9]+$"

@@ -159,6 +159,28 @@ def wide_start_retention(terms: DataFrame, periods=(0, 1, 2)) -> DataFrame:
     )
 
 
+def house_to_senate(terms: DataFrame, horizons=(5, 10, 15)) -> DataFrame:
+    """Share of representatives who started a Senate term within so many years, per century of entry.
+
+    A lawmaker counts for a horizon only if the table reaches that many years past their
+    first House term; otherwise those who still may move would count as having stayed.
+    """
+    start = F.col("term_start")
+    first = terms.filter("term_type = 'rep'").groupBy(ENTITY).agg(F.min(start).alias("first_rep"))
+    senate = terms.filter("term_type = 'sen'").select(ENTITY, "term_start")
+    later = first.join(senate, ENTITY).filter(start > F.col("first_rep")).groupBy(ENTITY).agg(F.min(start).alias("_moved"))
+    careers = first.join(later, ENTITY, "left").join(F.broadcast(terms.agg(F.max(start).alias("_last"))))  # one row
+    horizon = F.explode(F.array(*map(F.lit, horizons))).alias("horizon")
+    counted = careers.select(
+        century(F.col("first_rep")).alias("first_century"), horizon,
+        whole_years(F.col("first_rep"), F.col("_last")).alias("_seen"),
+        whole_years(F.col("first_rep"), F.col("_moved")).alias("_after"),
+    ).filter(F.col("_seen") >= F.col("horizon"))
+    return counted.groupBy("first_century", "horizon").agg(
+        F.count("*").alias("reps"), F.count_if(F.col("_after") < F.col("horizon")).alias("moved")
+    ).withColumn("moved_share", F.col("moved") / F.col("reps"))
+
+
 # --------------------------------------------------------------------------
 # Jobs over a source folder
 # --------------------------------------------------------------------------
@@ -229,6 +251,11 @@ def cohort_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention(active_activity(terms).join(people, ENTITY), ["gender"])
 
 
+def cohort_house_to_senate(spark: SparkSession, source_dir: str, horizons=(5, 10, 15)) -> DataFrame:
+    """Share of representatives who went on to the Senate in time, per century of entry."""
+    return house_to_senate(read_table(spark, source_dir, "lawmaker_terms"), horizons)
+
+
 # --------------------------------------------------------------------------
 # Expected results as SQL (DuckDB) for the jobs above
 # --------------------------------------------------------------------------
@@ -327,3 +354,24 @@ SELECT first_year, CAST(max(n) FILTER (WHERE period = 0) AS BIGINT) AS cohort_si
        CAST(100.0 * max(n) FILTER (WHERE period = 2) / max(n) FILTER (WHERE period = 0) AS DOUBLE) AS pct_2
 FROM counts GROUP BY first_year
 """
+
+HOUSE_TO_SENATE_SQL = """
+WITH first AS (SELECT id_bioguide, min(term_start) AS first_rep FROM lawmaker_terms WHERE term_type = 'rep' GROUP BY ALL),
+careers AS (
+  SELECT f.*, (SELECT max(term_start) FROM lawmaker_terms) AS last_start, min(s.term_start) AS moved
+  FROM first f LEFT JOIN lawmaker_terms s
+    ON s.id_bioguide = f.id_bioguide AND s.term_type = 'sen' AND s.term_start > f.first_rep
+  GROUP BY ALL
+),
+years AS (
+  SELECT first_rep,
+    (12 * (year(last_start) - year(first_rep)) + month(last_start) - month(first_rep)
+      - CASE WHEN day(last_start) < day(first_rep) THEN 1 ELSE 0 END) // 12 AS seen,
+    (12 * (year(moved) - year(first_rep)) + month(moved) - month(first_rep)
+      - CASE WHEN day(moved) < day(first_rep) THEN 1 ELSE 0 END) // 12 AS after
+  FROM careers
+)
+SELECT CAST(year(first_rep) // 100 + 1 AS INTEGER) AS first_century, h AS horizon, count(*) AS reps,
+       count(*) FILTER (WHERE after < h) AS moved, count(*) FILTER (WHERE after < h) / count(*) AS moved_share
+FROM years, (SELECT unnest([5, 10, 15]) AS h) WHERE seen >= h GROUP BY ALL
+"""

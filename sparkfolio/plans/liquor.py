@@ -31,6 +31,7 @@ from sparkfolio.operators.cleaning import (
     unresolved,
 )
 from sparkfolio.operators.ordering import global_running_sum
+from sparkfolio.operators.reshape import transpose
 from sparkfolio.session import checkpoint_dir, fresh_folder
 from sparkfolio.sources import files
 from sparkfolio.sources.tables import read_table
@@ -236,7 +237,7 @@ def daily_running_sales(lines: DataFrame) -> DataFrame:
     running = global_running_sum(daily, [F.col("sale_date").asc()], "day_sales", "running_sales")
     grand = daily.agg(F.sum("day_sales").alias("_grand"))
     return running.crossJoin(F.broadcast(grand)).select(  # one-row total
-        "sale_date", "day_sales", "running_sales", (F.col("day_sales") / F.col("_grand")).alias("share")
+        "sale_date", "day_sales", "running_sales", F.try_divide("day_sales", "_grand").alias("share")
     )
 
 
@@ -361,6 +362,28 @@ def store_activity(lines: DataFrame, as_of: dt.date = dt.date(2024, 6, 30)) -> D
     )
 
 
+def yearly_statement(lines: DataFrame, years=PIVOT_YEARS) -> DataFrame:
+    """Business figures with one row per measure, one column per year and one for all lines.
+
+    Repeated lines count once. Stores and items are counted anew over all years, since one
+    that sold in two years is still one. The sums per year, store and item come first, so
+    that the distinct counts run over far fewer rows than there are lines.
+    """
+    measures = {"bottles": "bottles_sold", "liters": "volume_sold_liters", "dollars": "sale_dollars"}
+    sold = lines.distinct().groupBy(F.year(sale_date()).alias("year"), "store_number", "item_number").agg(
+        F.count("*").alias("lines"), *[F.sum(column).alias(m) for m, column in measures.items()]
+    )
+    yearly = sold.rollup("year").agg(
+        F.when(F.grouping("year") == 1, "all").otherwise(F.col("year").cast("string")).alias("span"),
+        F.sum("lines").alias("lines"),
+        F.count_distinct("store_number").alias("stores"),
+        F.count_distinct("item_number").alias("items"),
+        *[F.sum(m).alias(m) for m in measures],
+    )
+    columns = {f"y{year}": str(year) for year in years} | {"all_years": "all"}
+    return transpose(yearly, "span", columns, "measure", ["lines", "stores", "items", *measures]).na.fill(0)
+
+
 def one_line_per_invoice(lines: DataFrame) -> DataFrame:
     """One line per invoice number (an arbitrary one when versions differ)."""
     return lines.dropDuplicates(["invoice_and_item_number"])
@@ -493,6 +516,11 @@ def liquor_bottles_squared(spark: SparkSession, source_dir: str) -> DataFrame:
     return bottles_squared(_lines(spark, source_dir))
 
 
+def liquor_yearly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly business statement, one row per measure."""
+    return yearly_statement(_lines(spark, source_dir))
+
+
 def liquor_repeated_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice numbers occurring more than once, with their number of distinct versions."""
     return repeated_invoices(_lines(spark, source_dir))
@@ -729,3 +757,14 @@ SELECT l.store_number,
        DATE '2024-06-30' - max(day) AS idle_days, strftime(max(day) + 7, '%d-%m-%Y') AS follow_up
 FROM lines l JOIN gaps USING (store_number) GROUP BY l.store_number
 """
+
+_STATEMENT_MEASURES = {
+    "lines": "count(*)", "stores": "count(DISTINCT store_number)", "items": "count(DISTINCT item_number)",
+    "bottles": "sum(bottles_sold)", "liters": "sum(volume_sold_liters)", "dollars": "sum(sale_dollars)",
+}
+YEARLY_STATEMENT_SQL = "WITH l AS (SELECT DISTINCT * FROM liquor_lines)\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS measure, "
+    + ", ".join(f"coalesce({value} FILTER (WHERE year(CAST(date AS DATE)) = {y}), 0)::DOUBLE AS y{y}" for y in (2022, 2023, 2024))
+    + f", coalesce({value}, 0)::DOUBLE AS all_years FROM l"
+    for name, value in _STATEMENT_MEASURES.items()
+)

@@ -49,6 +49,33 @@ def company_counts(listings: DataFrame) -> DataFrame:
     return ranked.select(F.col("rank_no").cast("int"), "Company", "jobs")
 
 
+def page_changes(pages: DataFrame) -> DataFrame:
+    """Jobs that appeared on a page or vanished from it since the same URL was fetched before.
+
+    Every page's jobs are sent to the page itself and to the next fetch of its URL. A job
+    that arrives only from the page is new there, and one that arrives only from the
+    previous fetch is gone. Fetches are numbered over all URLs at once, so that a URL
+    fetched very often doesn't fill one task.
+    """
+    order = [F.col(c).asc() for c in ("url", "fetched_at", "page_id")]
+    fetches = global_row_numbers(pages.select("url", "fetched_at", "page_id"), order, "fetch")
+    following = fetches.select(F.col("url").alias("_url"), F.col("page_id").alias("next_page"), (F.col("fetch") - 1).alias("fetch"))
+    pairs = fetches.join(following, "fetch", "left").select(
+        "page_id", F.when(F.col("url") == F.col("_url"), F.col("next_page")).alias("next_page")
+    )
+    jobs = extract_cards(pages).filter(F.col("job_id").isNotNull()).groupBy("page_id", "job_id").agg(
+        F.min(F.struct("position", "Job_Title", "Company")).alias("card")
+    )
+    sent = F.array(F.struct("page_id", F.lit("added").alias("change")), F.struct(F.col("next_page").alias("page_id"), F.lit("removed").alias("change")))
+    arrived = jobs.join(pairs, "page_id").select("job_id", "card", F.inline(sent)).filter(F.col("page_id").isNotNull())
+    changed = arrived.groupBy("page_id", "job_id").agg(
+        F.count("*").alias("sides"), F.first("change").alias("change"), F.first("card").alias("card")
+    ).filter("sides = 1")
+    return changed.join(fetches, "page_id").select(
+        "page_id", "job_id", "change", "url", "fetched_at", "card.Job_Title", "card.Company"
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs over a source folder
 # --------------------------------------------------------------------------
@@ -81,3 +108,8 @@ def job_listings_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def job_company_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Companies ranked by distinct job listings."""
     return company_counts(extract_cards(_pages(spark, source_dir)))
+
+
+def job_page_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jobs added to and removed from every search page since its previous fetch."""
+    return page_changes(_pages(spark, source_dir))

@@ -23,6 +23,9 @@ EMP = "employee_id"
 STAFF_DDL = "employee_id BIGINT NOT NULL, emp_name STRING NOT NULL, join_date DATE NOT NULL, department STRING NOT NULL"
 PAY_DDL = "employee_id BIGINT NOT NULL, change_date DATE NOT NULL, salary DECIMAL(10,2) NOT NULL, promotion STRING"
 
+#: So many copies of a repeated row are made from one array.
+_COPIES = 10_000
+
 RULES = [
     "staff_id_unique",
     "staff_not_null",
@@ -90,6 +93,38 @@ def scorecard(pay: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
+def department_payroll(pay: DataFrame, staff: DataFrame) -> DataFrame:
+    """Headcount and payroll of every department at each month's end, up to the last change of all.
+
+    An employee's pay at a month's end is that of the latest change, the highest one if
+    several share its date. Only months in which pay changed are rows: each adds its
+    difference to the department, and running sums over the departments' months do the rest.
+    """
+    known = pay.filter(F.col("change_date").isNotNull() & F.col("salary").isNotNull()).join(
+        staff.select(EMP, "department").distinct(), EMP
+    )
+    month = F.trunc("change_date", "month").alias("month")
+    latest = known.groupBy("department", EMP, month).agg(
+        F.max(F.struct("change_date", "salary"))["salary"].alias("salary")
+    )
+    previous = F.lag("salary").over(Window.partitionBy("department", EMP).orderBy("month"))
+    steps = latest.select(
+        "department", "month", (F.col("salary") - F.coalesce(previous, F.lit(0))).alias("more"),
+        previous.isNull().cast("int").alias("joined"),
+    )
+    by_month = steps.groupBy("department", "month").agg(F.sum("more").alias("more"), F.sum("joined").alias("joined"))
+    # From here on there is at most one row per department and month.
+    so_far = Window.partitionBy("department").orderBy("month")
+    last = by_month.agg(F.max("month").alias("_last"))
+    totals = by_month.join(F.broadcast(last)).select(  # one row
+        "department", "month", F.sum("joined").over(so_far).alias("headcount"),
+        F.sum("more").over(so_far).cast("decimal(20,2)").alias("payroll"),
+        F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.col("_last")).alias("_until"),
+    )
+    months = F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH")))
+    return totals.select("department", months.alias("month"), "headcount", "payroll")
+
+
 def flag_staff(staff: DataFrame) -> DataFrame:
     """Staff rows with the array of rules each breaks."""
     counts = staff.groupBy(EMP).agg(F.count("*").alias("_n"))
@@ -111,11 +146,14 @@ def flag_pay(pay: DataFrame, staff: DataFrame) -> DataFrame:
 
     Identical rows are grouped and counted (partial aggregation) and expanded
     again, the first copy clean and later copies flagged as repeats, so no
-    window over a hot repeated row is needed.
+    window over a hot repeated row is needed. They are expanded in two steps,
+    since one array for millions of copies would have to fit in memory.
     """
     cols = pay.columns
     copies = pay.groupBy(*cols).agg(F.count("*").alias("_n"))
-    rows = copies.select(*cols, F.posexplode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy", "_z"))
+    some = copies.select(*cols, "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(_COPIES))).alias("_from"))
+    until = F.least(F.col("_from") + _COPIES, "_n") - 1
+    rows = some.select(*cols, F.explode(F.sequence("_from", until)).alias("_copy"))
     joins = staff.groupBy(EMP).agg(F.min("join_date").alias("_join_date"), F.lit(True).alias("_known"))
     rows = rows.join(joins, EMP, "left")
     rules = F.array_compact(
@@ -158,6 +196,11 @@ def pay_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard(read_table(spark, source_dir, "pay_changes"), read_table(spark, source_dir, "staff"))
 
 
+def pay_department_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount and payroll of every department at each month's end."""
+    return department_payroll(read_table(spark, source_dir, "pay_changes"), read_table(spark, source_dir, "staff"))
+
+
 def pay_history_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check staff and pay rows against their rules; load passing rows into typed tables and
     failing rows, with the rule names, into quarantine tables; return the violation counts."""
@@ -233,3 +276,15 @@ UNION ALL SELECT 'pay_repeated_row', (SELECT count(*) FROM pay_copies WHERE copy
 UNION ALL SELECT 'pay_before_join', (SELECT count(*) FROM pay_changes p JOIN joins j USING (employee_id)
        WHERE p.change_date < j.join_date)::BIGINT
 """
+
+DEPARTMENT_PAYROLL_SQL = """
+WITH known AS (SELECT DISTINCT p.employee_id, s.department, p.change_date, p.salary
+               FROM pay_changes p JOIN staff s USING (employee_id)),
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(change_date)), date_trunc('month', max(change_date)),
+                                              INTERVAL 1 MONTH)) AS DATE) AS month FROM known),
+pay AS (
+  SELECT m.month, k.department, k.employee_id, max_by(k.salary, (k.change_date, k.salary)) AS salary
+  FROM months m JOIN known k ON k.change_date <= last_day(m.month) GROUP BY ALL
+)
+SELECT department, month, count(*) AS headcount, CAST(sum(salary) AS DECIMAL(20,2)) AS payroll FROM pay GROUP BY ALL
+"""

@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkfolio.functions.numbers import decimal_mean_half_up, rounded_quotient
+from sparkfolio.functions.dates import month_start
+from sparkfolio.functions.numbers import decimal_mean_half_up, percent_of, rounded_quotient
 from sparkfolio.operators.joins import null_safe_join, pair_by_position
 from sparkfolio.sources import catalog
 from sparkfolio.sources.tables import read_table
@@ -183,6 +184,20 @@ def unmatched_customers(leads: DataFrame, orders: DataFrame) -> DataFrame:
     ).select("side", "cust_name", "row_count")
 
 
+def target_attainment(orders: DataFrame, targets: DataFrame) -> DataFrame:
+    """Monthly sales of every salesperson against their target, also where only one of the two exists.
+
+    Orders and targets are stacked and summed by the same key, which needs one shuffle and
+    no outer join. ``targets`` has sp_assigned, month and target_amt.
+    """
+    sold = orders.select("sp_assigned", month_start(F.col("order_date")).alias("month"), "sales_amt", F.lit(None).alias("target_amt"))
+    wanted = targets.select("sp_assigned", "month", F.lit(None).alias("sales_amt"), "target_amt")
+    return sold.unionByName(wanted).groupBy("sp_assigned", "month").agg(
+        F.coalesce(F.sum("sales_amt"), F.lit(0)).cast("decimal(20,2)").alias("sales"),
+        F.sum("target_amt").cast("decimal(20,2)").alias("target_amt"),
+    ).withColumn("attainment_pct", percent_of("sales", "target_amt"))
+
+
 def rekey_orders(leads: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Swap the orders' load serial number for the lead's id; returns (rekeyed, orders without a lead)."""
     ids = leads.select("cust_name", "cust_id")

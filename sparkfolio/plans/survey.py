@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkfolio.functions.numbers import percent_of, ratio, round_half_even, rounded_quotient
 from sparkfolio.operators import profile
 from sparkfolio.operators.cleaning import drop_sparse_rows, recode, renumber, to_number
+from sparkfolio.operators.quantiles import exact_quantiles
 from sparkfolio.operators.stats import correlation_matrix
 from sparkfolio.session import fresh_folder
 from sparkfolio.sources import files
@@ -231,10 +232,8 @@ def main_branch_split(rows: DataFrame) -> DataFrame:
 
 def numeric_summary(rows: DataFrame, cols=("SalaryUSD", "Age", "CodingExp")) -> DataFrame:
     """Min, max and exact median of each measure, one row per statistic."""
-    stats = {"min": F.min, "max": F.max, "median": F.median}
-    wide = rows.agg(*[fn(F.col(c)).cast("double").alias(f"{s}|{c}") for s, fn in stats.items() for c in cols])
-    structs = [F.struct(F.lit(s).alias("statistic"), *[F.col(f"`{s}|{c}`").alias(c) for c in cols]) for s in stats]
-    return wide.select(F.inline(F.array(*structs)))
+    table = profile.describe(rows, list(cols), ["min", "max", "50%"])
+    return table.replace("50%", "median", "statistic")
 
 
 def id_range(rows: DataFrame, low: int = 101, high: int = 110) -> DataFrame:
@@ -317,12 +316,11 @@ def top_country_devtypes(rows: DataFrame, n: int = 5, pattern: str = "Data scien
 
 
 def qualified_countries(rows: DataFrame, low: float = 5, high: float = 10) -> DataFrame:
-    g = rows.filter(F.col("Country").isNotNull()).groupBy("Country").agg(
-        F.avg("CodingExp").alias("mean_exp"),
-        F.median("SalaryUSD").cast("double").alias("median_salary"),
-        F.max("SalaryUSD").alias("max_salary"),
-    )
-    return g.filter((F.col("mean_exp") > low) & (F.col("mean_exp") < high))
+    in_country = rows.filter(F.col("Country").isNotNull())
+    means = in_country.groupBy("Country").agg(F.avg("CodingExp").alias("mean_exp"), F.max("SalaryUSD").alias("max_salary"))
+    medians = exact_quantiles(in_country, ["Country"], "SalaryUSD", median_salary=0.5)
+    chosen = means.filter((F.col("mean_exp") > low) & (F.col("mean_exp") < high)).join(medians, "Country", "left")
+    return chosen.select("Country", "mean_exp", "median_salary", "max_salary")
 
 
 def median_grid(rows: DataFrame) -> DataFrame:
@@ -520,7 +518,7 @@ def country_os_bars(rows: DataFrame, countries=("India", "United States")) -> Da
     picked = rows.filter(F.col("Country").isin(*countries) & F.col("MainOSUsed").isNotNull())
     counts = picked.groupBy("MainOSUsed").pivot("Country", sorted(set(countries))).count().na.fill(0)
     bars = counts.unpivot("MainOSUsed", sorted(set(countries)), "Country", "respondents")
-    share = F.col("respondents") / F.sum("respondents").over(Window.partitionBy("Country"))
+    share = F.try_divide("respondents", F.sum("respondents").over(Window.partitionBy("Country")))
     bars = bars.withColumn("pct", round_half_even(share, 4) * 100)
     return bars.filter(F.col("pct").isNotNull()).select("Country", "MainOSUsed", "respondents", "pct")
 

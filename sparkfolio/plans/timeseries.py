@@ -87,9 +87,11 @@ def moving_avg_calendar(df: DataFrame, months: int = 12, start: dt.date | None =
     """Mean and count of non-NULL values over this and the ``months - 1`` earlier calendar months.
 
     The frame is a range on a month number, so missing months shrink the
-    window instead of reaching further back.  Rows before ``start`` feed the
-    windows but are not returned.
+    window instead of reaching further back.  The ``months - 1`` months before
+    ``start`` feed the windows but are not returned; older ones are not read.
     """
+    if start is not None:
+        df = df.filter(F.col(MONTH) >= F.add_months(F.lit(start), 1 - months))
     month_no = F.year(MONTH) * 12 + F.month(MONTH)
     w = Window.partitionBy(*keys).orderBy(month_no).rangeBetween(-(months - 1), 0)
     v = F.col(VALUE).cast("double")
@@ -191,6 +193,33 @@ def vs_prior_years(df: DataFrame, n: int = 3, strict: bool = True, keys=SERIES)
     return df.select(*keys, MONTH, ratio(v, prior).alias("ratio_to_prior"))
 
 
+def complete_series(df: DataFrame, keys=SERIES) -> DataFrame:
+    """Every series with one row per calendar month from its first to its last, gaps interpolated.
+
+    ``status`` tells a reported value from a suppressed one (a row without a value) and an
+    absent month (no row). ``filled_sales`` runs in a straight line between the nearest
+    reported months, and is NULL before the first and after the last of them.
+    Each row brings forth the months up to the next one, so no calendar is joined.
+    """
+    by_month = Window.partitionBy(*keys).orderBy(MONTH)
+    until = F.coalesce(F.add_months(F.lead(MONTH).over(by_month), -1), F.col(MONTH))
+    months = F.sequence(F.col(MONTH), until, F.expr("INTERVAL 1 MONTH"))
+    rows = df.select(*keys, VALUE, months.alias("_months")).select(*keys, VALUE, F.posexplode("_months").alias("_gap", MONTH))
+    own = F.col("_gap") == 0
+    value = F.when(own, F.col(VALUE))
+    status = F.when(~own, "absent").when(value.isNull(), "suppressed").otherwise("reported")
+    month_no = F.year(MONTH) * 12 + F.month(MONTH)
+    point = F.when(value.isNotNull(), F.struct(month_no.alias("at"), value.cast("double").alias("sales")))
+    before = F.last(point, ignorenulls=True).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first(point, ignorenulls=True).over(by_month.rowsBetween(0, Window.unboundedFollowing))
+    found = rows.select(*keys, MONTH, value.alias(VALUE), status.alias("status"), before.alias("_b"), after.alias("_a"))
+    slope = (F.col("_a.sales") - F.col("_b.sales")) / (F.col("_a.at") - F.col("_b.at"))
+    line = F.when(F.col("_a.at") == F.col("_b.at"), F.col("_b.sales")).otherwise(
+        F.col("_b.sales") + slope * (month_no - F.col("_b.at"))
+    )
+    return found.withColumn("filled_sales", line).drop("_a", "_b")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a source folder
 # --------------------------------------------------------------------------
@@ -280,6 +309,11 @@ def retail_vs_prior_years_partial(spark: SparkSession, source_dir: str) -> DataF
     return vs_prior_years(_monthly(spark, source_dir), 3, strict=False)
 
 
+def retail_complete_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every monthly series without gaps, suppressed and absent months interpolated."""
+    return complete_series(_monthly(spark, source_dir))
+
+
 # --------------------------------------------------------------------------
 # Expected results as SQL (DuckDB)
 # --------------------------------------------------------------------------
@@ -413,3 +447,23 @@ FROM (
   FROM retail_monthly
 )
 """
+
+COMPLETE_SERIES_SQL = """
+WITH months AS (
+  SELECT area, kind_of_business, CAST(unnest(generate_series(min(sales_month), max(sales_month), INTERVAL 1 MONTH)) AS DATE)
+         AS sales_month
+  FROM retail_monthly GROUP BY area, kind_of_business
+),
+filled AS (
+  SELECT m.*, r.sales, r.area IS NOT NULL AS present, 12 * year(m.sales_month) + month(m.sales_month) AS n
+  FROM months m LEFT JOIN retail_monthly r USING (area, kind_of_business, sales_month)
+),
+reported AS (SELECT area, kind_of_business, n, CAST(sales AS DOUBLE) AS sales FROM filled WHERE sales IS NOT NULL)
+SELECT f.area, f.kind_of_business, f.sales_month, f.sales,
+       CASE WHEN f.sales IS NOT NULL THEN 'reported' WHEN present THEN 'suppressed' ELSE 'absent' END AS status,
+       CASE WHEN f.sales IS NOT NULL THEN CAST(f.sales AS DOUBLE)
+            ELSE b.sales + (a.sales - b.sales) * (f.n - b.n) / (a.n - b.n) END AS filled_sales
+FROM filled f
+ASOF LEFT JOIN reported b ON f.area = b.area AND f.kind_of_business = b.kind_of_business AND f.n >= b.n
+ASOF LEFT JOIN reported a ON f.area = a.area AND f.kind_of_business = a.kind_of_business AND f.n <= a.n
+"""

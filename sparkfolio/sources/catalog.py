@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sparkfolio.session import fresh_folder
 
@@ -57,9 +58,23 @@ def swap_in(spark: SparkSession, staged: str, published: str) -> None:
         spark.sql(f"DROP TABLE {aside}")
 
 
-def publish(df: DataFrame, published: str) -> DataFrame:
-    """Write ``df`` to ``<published>_staged`` and swap it in; return the published table."""
-    staged = f"{published}_staged"
-    save_table(df, staged, mode="overwrite")
-    swap_in(df.sparkSession, staged, published)
-    return df.sparkSession.table(published)
+def change_column(spark: SparkSession, table: str, column: str, new_name: str, new_type: str) -> DataFrame:
+    """Rename and retype a column of a stored table; return the republished table.
+
+    The table is written once, to a staging name, and swapped in only if the new type holds
+    every value exactly. Otherwise the stored table stays as it is and an error says how
+    many values would have changed.
+    """
+    stored = spark.table(table)
+    new = F.col(column).try_cast(new_type)
+    # A rounded decimal or a shortened number differs from the value read at full width.
+    exact = F.coalesce(new.try_cast("decimal(38,18)") == F.col(column).try_cast("decimal(38,18)"), new.isNotNull())
+    changed = Observation("changed values")
+    checked = stored.observe(changed, F.count_if(F.col(column).isNotNull() & ~exact).alias("rows"))
+    staged = f"{table}_staged"
+    save_table(checked.select(*[new.alias(new_name) if c == column else F.col(c) for c in stored.columns]), staged, "overwrite")
+    if changed.get["rows"]:
+        spark.sql(f"DROP TABLE {staged}")
+        raise ValueError(f"{changed.get['rows']} values of {table}.{column} don't fit {new_type}")
+    swap_in(spark, staged, table)
+    return spark.table(table)

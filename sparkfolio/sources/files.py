@@ -13,20 +13,20 @@ from pyspark.sql.types import StructType
 
 
 #: Outer spaces belong to the values, and a quote inside a value is doubled.
-_CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 #: A file whose values may hold line breaks is read by one task, so files are kept small.
 _CSV_FILE_ROWS = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str) -> None:
     """Headed CSV; NULL and empty text are both written as an empty, unquoted field."""
-    writer = df.write.mode(mode).options(**_CSV_TEXT, nullValue="", emptyValue="")
+    writer = df.write.mode(mode).options(**CSV_TEXT, nullValue="", emptyValue="")
     writer.option("maxRecordsPerFile", _CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headed CSV with a declared schema (no inference pass); empty fields read as NULL."""
-    return spark.read.schema(schema).options(**_CSV_TEXT, nullValue="", multiLine=True, mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_TEXT, nullValue="", multiLine=True, mode="FAILFAST").csv(path)
 
 
 def csv_write_modes(df: DataFrame, path: str) -> DataFrame:

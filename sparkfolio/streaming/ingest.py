@@ -1,11 +1,12 @@
 """Incremental ingestion of landed files with Structured Streaming.
 
-Both ingests read a landing folder as a file stream, run with
+The ingests read a landing folder as a file stream, run with
 ``trigger(availableNow=True)`` (process what has landed, then stop), keep
-their progress in a checkpoint folder, and append to a Parquet sink through
-``foreachBatch``.  Each micro-batch removes what the sink already holds
-before appending, so replaying a batch after a failure adds nothing twice;
-together with the checkpoint this gives exactly-once results on restart.
+their progress in a checkpoint folder, and write to Parquet through
+``foreachBatch``.  Each micro-batch leaves out what the sink already holds,
+or rewrites what it wrote itself, so replaying a batch after a failure adds
+nothing twice; together with the checkpoint this gives exactly-once results
+on restart.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
@@ -36,6 +37,13 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _among(column: str, values: list) -> Column:
+    """True where the column has one of the values, of which NULL may be one."""
+    known = [v for v in values if v is not None]
+    found = F.col(column).isin(known) if known else F.lit(False)
+    return found | F.col(column).isNull() if len(known) < len(values) else found
+
+
 def ingest_distinct_lines(spark: SparkSession, landing: str, schema: StructType, sink: str, checkpoint: str,
                           date_col: str = "date", date_format: str = "yyyy-MM-dd") -> None:
     """Append every whole line not yet in the sink (NULLs compare equal), with ``ingest_date``.
@@ -60,12 +68,7 @@ def ingest_distinct_lines(spark: SparkSession, landing: str, schema: StructType,
             {"ingest_date": day, "row_key": F.xxhash64(*cols), "ingest_month": F.trunc(day, "month")}
         ).persist()
         months = [r.ingest_month for r in lines.select("ingest_month").distinct().collect()]  # bounded by the calendar
-        present = _existing(spark, sink, sink_schema)
-        known = [m for m in months if m is not None]
-        cond = F.col("ingest_month").isin(known) if known else F.lit(False)
-        if len(known) < len(months):
-            cond = cond | F.col("ingest_month").isNull()
-        present = present.filter(cond)
+        present = _existing(spark, sink, sink_schema).filter(_among("ingest_month", months))
         # Equi-join on (month, row hash); the full NULL-safe comparison only settles hash collisions.
         same = [lines[c].eqNullSafe(present[c]) for c in cols]
         match = reduce(lambda a, b: a & b, [lines["row_key"] == present["row_key"],
@@ -78,13 +81,82 @@ def ingest_distinct_lines(spark: SparkSession, landing: str, schema: StructType,
     _run(stream, handle, checkpoint)
 
 
+#: Pages whose ids share this quotient lie in one partition of the card sink.
+_PAGE_RANGE = 10_000
+
+
 def ingest_listings(spark: SparkSession, landing: str, page_schema: StructType, sink: str, checkpoint: str) -> None:
-    """Extract listing cards from newly landed pages and append them; a page already in the sink is skipped."""
+    """Extract listing cards from newly landed pages and append them; a page already in the sink is skipped.
+
+    The sink is partitioned by ranges of page ids, and a batch looks for its pages only in
+    the ranges that it has pages of.
+    """
+    page_range = F.floor(F.col("page_id") / _PAGE_RANGE).alias("page_range")
+    sink_schema = StructType([*CARD_SCHEMA.fields, StructField("page_range", LongType())])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.dropDuplicates(["page_id"])
-        seen = _existing(spark, sink, CARD_SCHEMA).select("page_id").distinct()
-        fresh = pages.join(seen, "page_id", "left_anti")
-        extract_cards(fresh).write.mode("append").parquet(sink)
+        ranges = [r.page_range for r in batch.select(page_range).distinct().collect()]  # one per range of ids
+        seen = _existing(spark, sink, sink_schema).filter(_among("page_range", ranges)).select("page_id").distinct()
+        cards = extract_cards(pages.join(seen, "page_id", "left_anti"))
+        cards.select("*", page_range).write.mode("append").partitionBy("page_range").parquet(sink)
 
     stream = spark.readStream.schema(page_schema).parquet(landing)
     _run(stream, handle, checkpoint)
+
+
+_COUNTED = "store_number string, sale_date date, line_key binary, bottles long, dollars double, month date, batch long"
+_DAYS = "store_number string, sale_date date, lines long, bottles long, dollars double"
+
+
+def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df``, replacing exactly the partitions that it has rows of."""
+    writer = df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
+
+
+def count_store_days(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Bring the daily totals of stores under ``out`` up to date with one batch of lines.
+
+    ``counted`` holds a digest of every line counted so far and ``changes`` what each batch
+    added to each day, both partitioned by month and batch; ``totals`` is partitioned by
+    month. A batch looks for resent lines only in its own months and only among earlier
+    batches, and replaces its own partitions. Run again after a failure at any point, it
+    therefore ends with the same totals.
+    """
+    spark = batch.sparkSession
+    day = F.try_to_date("date", "yyyy-MM-dd")
+    key = F.unhex(F.sha2(F.to_json(F.struct(*batch.columns)), 256))  # NULL fields are left out, empty ones are not
+    lines = batch.select(
+        "store_number", day.alias("sale_date"), key.alias("line_key"), F.col("bottles_sold").cast("long").alias("bottles"),
+        F.col("sale_dollars").cast("double").alias("dollars"), F.trunc(day, "month").alias("month"),
+        F.lit(batch_id).cast("long").alias("batch"),
+    ).dropDuplicates(["line_key"])
+    months = [r.month for r in lines.select("month").distinct().collect()]  # bounded by the calendar
+    counted = StructType.fromDDL(_COUNTED)
+    earlier = _existing(spark, f"{out}/counted", counted).filter(_among("month", months) & (F.col("batch") < batch_id))
+    _replace_partitions(lines.join(earlier.select("line_key"), "line_key", "left_anti"), f"{out}/counted", "month", "batch")
+
+    per_day = [F.sum(c).alias(c) for c in ("lines", "bottles", "dollars")]
+    new = _existing(spark, f"{out}/counted", counted).filter(_among("month", months) & (F.col("batch") == batch_id))
+    added = new.withColumn("lines", F.lit(1)).groupBy("store_number", "sale_date", "month", "batch").agg(*per_day)
+    _replace_partitions(added, f"{out}/changes", "month", "batch")
+
+    changes = _existing(spark, f"{out}/changes", StructType.fromDDL(f"{_DAYS}, month date, batch long"))
+    totals = changes.filter(_among("month", months)).groupBy("store_number", "sale_date", "month").agg(*per_day)
+    _replace_partitions(totals, f"{out}/totals", "month")
+
+
+def ingest_store_days(spark: SparkSession, landing: str, schema: StructType, out: str, checkpoint: str) -> None:
+    """Keep the lines, bottles and dollars of every store and day current while line files land.
+
+    Every distinct line counts once, however late it or its copy arrives.
+    """
+    stream = spark.readStream.schema(schema).parquet(landing)
+    _run(stream, lambda batch, batch_id: count_store_days(batch, batch_id, out), checkpoint)
+
+
+def store_days(spark: SparkSession, out: str) -> DataFrame:
+    """The totals as last published: (store_number, sale_date, lines, bottles, dollars)."""
+    days = _existing(spark, f"{out}/totals", StructType.fromDDL(f"{_DAYS}, month date"))
+    return days.drop("month")

@@ -7,6 +7,7 @@ from sparkfolio.plans import cohorts
 from tests.oracle import assert_matches
 
 CASES = [
+    (cohorts.cohort_house_to_senate, cohorts.HOUSE_TO_SENATE_SQL),
     (cohorts.cohort_first_term, cohorts.FIRST_TERM_SQL),
     (cohorts.cohort_term_periods, cohorts.TERM_PERIODS_SQL),
     (cohorts.cohort_year_end_snapshots, cohorts.YEAR_END_SNAPSHOTS_SQL),

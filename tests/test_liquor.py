@@ -8,6 +8,7 @@ from sparkfolio.plans import liquor
 from tests.oracle import assert_matches
 
 CASES = [
+    (liquor.liquor_yearly_statement, liquor.YEARLY_STATEMENT_SQL),
     (liquor.liquor_store_activity, liquor.STORE_ACTIVITY_SQL),
     (liquor.city_county_lookup_job, liquor.CITY_COUNTY_LOOKUP_SQL),
     (liquor.liquor_lookup_gaps, liquor.LOOKUP_GAPS_SQL),

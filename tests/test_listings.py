@@ -70,3 +70,30 @@ def test_extract_job_appends(spark, sf):
     out = listings.job_listings_extract(spark, sf)
     assert out.columns == listings.LISTING_COLUMNS
     assert out.count() == extract_cards(spark.read.parquet(f"{sf}/job_pages.parquet")).count()
+
+
+def _page(page_id, url, hour, *jobs):
+    """A made-up results page with a card for each (job id, title)."""
+    cards = "".join(
+        f'<div class="job-card" data-job-id="{job}"><h3 class="card-title">{title}</h3>'
+        f'<h4 class="card-company"><a>C{job}</a></h4></div>' for job, title in jobs
+    )
+    return page_id, url, dt.datetime(2026, 1, 1, hour), f"<html>{cards}</html>"
+
+
+def test_changes_between_fetches_of_a_page(spark):
+    pages = [
+        _page(5, "a", 9, (1, "new title"), (3, "x"), (3, "twice")),
+        _page(9, "a", 1, (1, "old title"), (2, "gone")),
+        _page(4, "a", 9),  # the same hour as page 5, so it comes first by its id
+        _page(1, "b", 0, (2, "elsewhere")),
+        _page(7, "b", 3, (2, "elsewhere"), ("", "no id")),
+    ]
+    frame = spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp_ntz, html string")
+    found = sorted((r.page_id, r.job_id, r.change, r.url, r.Job_Title, r.Company) for r in listings.page_changes(frame).collect())
+    assert found == [
+        (1, 2, "added", "b", "elsewhere", "C2"),
+        (4, 1, "removed", "a", "old title", "C1"), (4, 2, "removed", "a", "gone", "C2"),
+        (5, 1, "added", "a", "new title", "C1"), (5, 3, "added", "a", "x", "C3"),
+        (9, 1, "added", "a", "old title", "C1"), (9, 2, "added", "a", "gone", "C2"),
+    ]

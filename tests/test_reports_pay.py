@@ -8,6 +8,7 @@ from sparkfolio.sources import catalog
 from tests.oracle import assert_matches
 
 CASES = [
+    (pay.pay_department_payroll, pay.DEPARTMENT_PAYROLL_SQL),
     (reports.report_region_rollup, reports.REGION_ROLLUP_SQL),
     (reports.leads_orders_unmatched, reports.UNMATCHED_CUSTOMERS_SQL),
     (reports.report_lead_growth, reports.LEAD_GROWTH_SQL),
@@ -98,3 +99,33 @@ def test_extreme_ties_take_attributes_separately(spark):
     )
     r = reports.monthly_extremes(reports.orders_with_leads(leads, orders)).first()
     assert (r.max_sp, r.max_category, r.max_city) == ("B", "cat1", "C2")
+
+
+def test_a_row_with_very_many_copies(spark):
+    staff = spark.createDataFrame([(1, "A", _d("2020-01-01"), "D")], STAFF)
+    change = spark.createDataFrame([(1, _d("2020-01-01"), Decimal("100.00"), "No")], PAY)
+    copies = change.selectExpr("*", "explode(sequence(1, 25001)) AS n").drop("n")
+    counts = {tuple(r.failed_rules): r["count"] for r in pay.flag_pay(copies, staff).groupBy("failed_rules").count().collect()}
+    assert counts == {(): 1, ("pay_repeated_row",): 25_000}
+
+
+def test_payroll_of_a_worked_history(spark):
+    """Made-up pay: a raise in mid-month, two changes on one day, a quiet month and someone who joins later."""
+    staff = spark.createDataFrame([(1, "A", None, "D"), (2, "B", None, "D"), (3, "C", None, "E")], STAFF)
+    rows = [(1, "2020-01-31", 100), (1, "2020-01-31", 90), (1, "2020-03-01", 120), (1, "2020-03-02", 80), (2, "2020-03-15", 50),
+            (3, "2020-02-01", 10), (3, "2020-02-01", 10), (9, "2025-01-01", 7)]
+    changes = spark.createDataFrame([(e, _d(d), Decimal(s), "No") for e, d, s in rows], PAY)
+    found = sorted((r.department, str(r.month), r.headcount, int(r.payroll)) for r in pay.department_payroll(changes, staff).collect())
+    assert found == [
+        ("D", "2020-01-01", 1, 100), ("D", "2020-02-01", 1, 100), ("D", "2020-03-01", 2, 130),
+        ("E", "2020-02-01", 1, 10), ("E", "2020-03-01", 1, 10),
+    ]
+
+
+def test_attainment_without_sales_or_target(spark):
+    orders = spark.createDataFrame([("a", _d("2022-01-09"), Decimal("5.00")), ("b", _d("2022-02-01"), Decimal("3.00"))],
+                                   "sp_assigned string, order_date date, sales_amt decimal(10,2)")
+    targets = spark.createDataFrame([("a", _d("2022-01-01"), Decimal("0.00")), ("c", _d("2022-01-01"), Decimal("4.00"))],
+                                    "sp_assigned string, month date, target_amt decimal(20,2)")
+    found = {r.sp_assigned: (r.sales, r.target_amt, r.attainment_pct) for r in reports.target_attainment(orders, targets).collect()}
+    assert found == {"a": (5, 0, None), "b": (3, None, None), "c": (0, 4, 0.0)}

@@ -88,3 +88,8 @@ def test_recode_shortens_answers(spark, sf):
     branches = {r.MainBranch for r in got.select("MainBranch").distinct().collect()}
     assert branches <= {"Student", "Amateur", "Pro Developer", "Hobbyist", "Retired Developer", None}
     assert got.count() == sv.survey_clean(spark, sf).count()
+
+
+def test_a_country_without_answers_has_no_bars(spark, sf):
+    rows = sv.cleaned_rows(spark.read.parquet(f"{sf}/survey_answers.parquet"))
+    assert {r.Country for r in sv.country_os_bars(rows, ("India", "Atlantis")).collect()} == {"India"}
