@@ -53,11 +53,6 @@ def fill_from_lookup(df: DataFrame, target: str, key: str, lookup: DataFrame, lo
     return joined.withColumn(target, filled).drop("_lk", "_lv")
 
 
-def unresolved(df: DataFrame, key: str, target: str) -> DataFrame:
-    """Distinct non-NULL ``key`` values whose ``target`` is still NULL, with their row counts."""
-    return df.filter(F.col(key).isNotNull() & F.col(target).isNull()).groupBy(key).agg(F.count("*").alias("lines"))
-
-
 def promote_header(grid: DataFrame, order: list[str], cells: list[str]) -> tuple[DataFrame, list[str]]:
     """Name a stacked cell grid's columns from its first line and drop every line equal to it.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -28,12 +28,12 @@ from sparkfolio.operators.cleaning import (
     promote_header,
     renumber,
     title_case_columns,
-    unresolved,
 )
 from sparkfolio.operators.ordering import global_running_sum
 from sparkfolio.operators.reshape import transpose
-from sparkfolio.session import checkpoint_dir, fresh_folder
+from sparkfolio.session import fresh_folder
 from sparkfolio.sources import files
+from sparkfolio.sources.catalog import intermediate_table
 from sparkfolio.sources.tables import read_table
 
 # Columns of the cleaned table, in order; the 24 after Row_Id are checked for sparseness.
@@ -112,26 +112,14 @@ def number_rows(df: DataFrame) -> DataFrame:
     return renumber(df, [F.col(c).asc_nulls_first() for c in ROW_ORDER], "Row_Id").select(*CLEAN_COLUMNS)
 
 
-def fill_report(filled_stages: DataFrame) -> DataFrame:
-    """NULL counts per column before the fills, after the city fill and after the code fill.
-
-    ``filled_stages`` carries the original and intermediate County/County_Number
-    columns, so all three stages come from one aggregate.
-    """
-    cols = CLEAN_COLUMNS[1:]
-    stage_cols = {
+def _null_stages() -> dict[str, tuple[str, str, str]]:
+    """For each count of NULLs: the stage, the column, and the column that holds its values at that stage."""
+    stages = {
         "before_fills": {"County": "_County_0", "County_Number": "_County_Number_0"},
         "after_city_fill": {"County_Number": "_County_Number_0"},
         "after_code_fill": {},
     }
-    aggs, structs = [], []
-    for stage, swaps in stage_cols.items():
-        for c in cols:
-            src = swaps.get(c, c)
-            key = f"{stage}|{c}"
-            aggs.append(F.count_if(F.col(src).isNull()).alias(key))
-            structs.append(F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"), F.col(f"`{key}`").alias("nulls")))
-    return filled_stages.agg(*aggs).select(F.inline(F.array(*structs)))
+    return {f"{stage}|{c}": (stage, c, kept.get(c, c)) for stage, kept in stages.items() for c in CLEAN_COLUMNS[1:]}
 
 
 def clean(lines: DataFrame, grid: DataFrame, codes: DataFrame, out_dir: str,
@@ -140,33 +128,38 @@ def clean(lines: DataFrame, grid: DataFrame, codes: DataFrame, out_dir: str,
 
     Reports written beside the table: ``fill_nulls`` (NULL counts per column
     before and after each fill), ``repeats`` (whole-row repeats removed) and
-    ``gaps`` (cities and counties the lookups could not resolve).
+    ``gaps`` (cities and counties the lookups could not resolve). The counts are
+    taken while the filled lines are stored, so they need no pass of their own.
     """
-    checkpoint_dir(lines.sparkSession)
+    spark = lines.sparkSession
     std = standardise(lines)
     staged = std.withColumn("_County_0", F.col("County")).withColumn("_County_Number_0", F.col("County_Number"))
-    filled = fill_counties(staged, city_county_lookup(grid), county_code_lookup(codes, overrides)).checkpoint(eager=True)
+    filled = fill_counties(staged, city_county_lookup(grid), county_code_lookup(codes, overrides))
+    stages, seen = _null_stages(), Observation("filled lines")
+    nulls = [F.count_if(F.col(source).isNull()).alias(key) for key, (_, _, source) in stages.items()]
+    with intermediate_table(filled.observe(seen, F.count("*").alias("rows"), *nulls), "filled") as stored:
+        found, raw_rows = seen.get, lines.count()
+        report = [(stage, column, found[key]) for key, (stage, column, _) in stages.items()]
+        spark.createDataFrame(report, "stage string, column_name string, nulls long").write.parquet(f"{out_dir}/fill_nulls")
+        repeats = spark.createDataFrame([(raw_rows, found["rows"], raw_rows - found["rows"])],
+                                        "raw_rows long, distinct_rows long, repeats_removed long")
+        repeats.write.parquet(f"{out_dir}/repeats")
+        gaps(stored).write.parquet(f"{out_dir}/gaps")
+        kept = drop_sparse_rows(stored.drop("_County_0", "_County_Number_0"), MAX_NULLS, CLEAN_COLUMNS[1:])
+        number_rows(kept).write.parquet(f"{out_dir}/cleaned")
+    return spark.read.parquet(f"{out_dir}/cleaned")
 
-    fill_report(filled).write.parquet(f"{out_dir}/fill_nulls")
-    lines.agg(F.count("*").alias("raw_rows")).crossJoin(
-        filled.agg(F.count("*").alias("distinct_rows"))
-    ).withColumn("repeats_removed", F.col("raw_rows") - F.col("distinct_rows")).write.parquet(f"{out_dir}/repeats")
-    gaps(filled).write.parquet(f"{out_dir}/gaps")
 
-    kept = drop_sparse_rows(filled.drop("_County_0", "_County_Number_0"), MAX_NULLS, CLEAN_COLUMNS[1:])
-    number_rows(kept).write.parquet(f"{out_dir}/cleaned")
-    return lines.sparkSession.read.parquet(f"{out_dir}/cleaned")
+def gaps(filled: DataFrame) -> DataFrame:
+    """Cities still without a county and counties still without a number, with line counts, in one pass."""
 
+    def gap(kind: str, key: str, target: str) -> Column:
+        return F.when(F.col(target).isNull(), F.struct(F.lit(kind).alias("gap_kind"), F.col(key).alias("value")))
 
-def gaps(filled: DataFrame) -> DataFrame:
-    """Cities still without a county and counties still without a number, with line counts."""
-    cities = unresolved(filled, "City", "County").select(
-        F.lit("city_without_county").alias("gap_kind"), F.col("City").alias("value"), "lines"
-    )
-    counties = unresolved(filled, "County", "County_Number").select(
-        F.lit("county_without_number").alias("gap_kind"), F.col("County").alias("value"), "lines"
-    )
-    return cities.unionByName(counties)
+    kinds = F.array_compact(F.array(gap("city_without_county", "City", "County"),
+                                    gap("county_without_number", "County", "County_Number")))
+    found = filled.select(F.inline(kinds)).filter(F.col("value").isNotNull())
+    return found.groupBy("gap_kind", "value").agg(F.count("*").alias("lines"))
 
 
 # --------------------------------------------------------------------------

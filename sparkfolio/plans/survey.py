@@ -10,16 +10,17 @@ top-k lists use ``orderBy().limit(k)`` before numbering the k rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.numbers import percent_of, ratio, round_half_even, rounded_quotient
 from sparkfolio.operators import profile
-from sparkfolio.operators.cleaning import drop_sparse_rows, recode, renumber, to_number
+from sparkfolio.operators.cleaning import drop_sparse_rows, null_count, recode, renumber, to_number
 from sparkfolio.operators.quantiles import exact_quantiles
 from sparkfolio.operators.stats import correlation_matrix
 from sparkfolio.session import fresh_folder
 from sparkfolio.sources import files
+from sparkfolio.sources.catalog import intermediate_table
 from sparkfolio.sources.tables import read_table
 
 RENAMES = {
@@ -159,27 +160,22 @@ def clean(raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean, write the table and its reports under ``out_dir``, and return the written table.
 
     Reports: ``nulls`` (per answer column, before and after dropping sparse
-    forms) and ``dropped`` (forms removed as repeats and as sparse).
+    forms) and ``dropped`` (forms removed as repeats and as sparse). Their
+    counts are taken while the coded forms are stored.
     """
-    coded = coded_answers(raw)
-    kept = drop_sparse_rows(coded, MAX_NULLS, ANSWER_COLUMNS)
-    before = profile.null_counts(coded.select(*ANSWER_COLUMNS)).select(
-        F.lit("before_drop").alias("stage"), "column_name", "nulls"
-    )
-    after = profile.null_counts(kept.select(*ANSWER_COLUMNS)).select(
-        F.lit("after_drop").alias("stage"), "column_name", "nulls"
-    )
-    before.unionByName(after).write.parquet(f"{out_dir}/nulls")
-    counts = raw.agg(F.count("*").alias("raw_forms")).crossJoin(coded.agg(F.count("*").alias("forms"))).crossJoin(
-        kept.agg(F.count("*").alias("kept_forms"))
-    )
-    counts.select(
-        (F.col("raw_forms") - F.col("forms")).alias("repeated_forms"),
-        (F.col("forms") - F.col("kept_forms")).alias("sparse_forms"),
-        "kept_forms",
-    ).write.parquet(f"{out_dir}/dropped")
-    renumbered(kept).write.parquet(f"{out_dir}/cleaned")
-    return raw.sparkSession.read.parquet(f"{out_dir}/cleaned")
+    spark, coded, seen = raw.sparkSession, coded_answers(raw), Observation("coded forms")
+    kept = null_count(ANSWER_COLUMNS) <= MAX_NULLS
+    before = [F.count_if(F.col(c).isNull()).alias(f"before_drop|{c}") for c in ANSWER_COLUMNS]
+    after = [F.count_if(F.col(c).isNull() & kept).alias(f"after_drop|{c}") for c in ANSWER_COLUMNS]
+    counted = coded.observe(seen, F.count("*").alias("forms"), F.count_if(kept).alias("kept"), *before, *after)
+    with intermediate_table(counted, "coded") as stored:
+        found, raw_forms = seen.get, raw.count()
+        nulls = [(stage, c, found[f"{stage}|{c}"]) for stage in ("before_drop", "after_drop") for c in ANSWER_COLUMNS]
+        spark.createDataFrame(nulls, "stage string, column_name string, nulls long").write.parquet(f"{out_dir}/nulls")
+        dropped = [(raw_forms - found["forms"], found["forms"] - found["kept"], found["kept"])]
+        spark.createDataFrame(dropped, "repeated_forms long, sparse_forms long, kept_forms long").write.parquet(f"{out_dir}/dropped")
+        renumbered(stored.filter(kept)).write.parquet(f"{out_dir}/cleaned")
+    return spark.read.parquet(f"{out_dir}/cleaned")
 
 
 def short_labels(rows: DataFrame, labels=SHORT_LABELS) -> DataFrame:

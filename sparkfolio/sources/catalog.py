@@ -9,6 +9,8 @@ operations and is not atomic.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,17 @@ def save_table(df: DataFrame, qualified_name: str, mode: str = "errorifexists")
     df.write.format("parquet").mode(mode).saveAsTable(qualified_name)
 
 
+@contextmanager
+def intermediate_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` stored for steps that read it several times; its files are dropped at the end of the block."""
+    database = job_database(df.sparkSession, purpose)
+    save_table(df, f"{database}.rows")
+    try:
+        yield df.sparkSession.table(f"{database}.rows")
+    finally:
+        df.sparkSession.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def create_typed_table(
     spark: SparkSession,
     qualified_name: str,

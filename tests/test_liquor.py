@@ -92,3 +92,18 @@ def test_clean_keeps_existing_values(spark, sf):
     cleaned = liquor.liquor_clean(spark, sf)
     assert sorted(r.Row_Id for r in cleaned.select("Row_Id").collect()) == list(range(1, cleaned.count() + 1))
     assert cleaned.columns == liquor.CLEAN_COLUMNS
+
+
+def test_cleaning_reports(spark, odd, tmp_path):
+    lines, grid, codes = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("liquor_lines", "city_county_grid", "county_codes"))
+    liquor.clean(lines, grid, codes, str(tmp_path))
+    distinct = lines.toPandas().drop_duplicates()
+    repeats = spark.read.parquet(f"{tmp_path}/repeats").first()
+    assert tuple(repeats) == (lines.count(), len(distinct), lines.count() - len(distinct))
+    nulls = {(r.stage, r.column_name): r.nulls for r in spark.read.parquet(f"{tmp_path}/fill_nulls").collect()}
+    county = [nulls[stage, "County"] for stage in ("before_fills", "after_city_fill", "after_code_fill")]
+    number = [nulls[stage, "County_Number"] for stage in ("before_fills", "after_city_fill", "after_code_fill")]
+    assert county[0] == distinct["county"].isna().sum() > county[1] == county[2]
+    assert number[0] == number[1] == distinct["county_number"].isna().sum() > number[2]
+    assert_matches(spark.read.parquet(f"{tmp_path}/gaps"), liquor.LOOKUP_GAPS_SQL, odd)
+    assert not [d.name for d in spark.catalog.listDatabases() if d.name.startswith("filled")]

@@ -93,3 +93,13 @@ def test_recode_shortens_answers(spark, sf):
 def test_a_country_without_answers_has_no_bars(spark, sf):
     rows = sv.cleaned_rows(spark.read.parquet(f"{sf}/survey_answers.parquet"))
     assert {r.Country for r in sv.country_os_bars(rows, ("India", "Atlantis")).collect()} == {"India"}
+
+
+def test_cleaning_reports(spark, odd, tmp_path):
+    raw = spark.read.parquet(f"{odd}/survey_answers.parquet")
+    cleaned = sv.clean(raw, str(tmp_path))
+    forms, kept = sv.coded_answers(raw).toPandas()[sv.ANSWER_COLUMNS], sv.cleaned_rows(raw).toPandas()[sv.ANSWER_COLUMNS]
+    nulls = {(r.stage, r.column_name): r.nulls for r in spark.read.parquet(f"{tmp_path}/nulls").collect()}
+    assert nulls == {(stage, c): n for stage, rows in (("before_drop", forms), ("after_drop", kept)) for c, n in rows.isna().sum().items()}
+    dropped = tuple(spark.read.parquet(f"{tmp_path}/dropped").first())
+    assert dropped == (raw.count() - len(forms), len(forms) - len(kept), len(kept)) and cleaned.count() == len(kept)
