@@ -8,18 +8,16 @@ map into memory.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache, lru_cache
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from sparkfolio.llm.storage import mapped, write_file
+from sparkfolio.llm.storage import mapped, stored, write_file
 from sparkfolio.llm.subwords import PieceEncoder, load_tokenizer
-from sparkfolio.llm.text_arrays import groups
+from sparkfolio.llm.text_arrays import text_groups
 from sparkfolio.session import fresh_folder
 
 #: The lexicon holds at most so many of the most frequent words.
@@ -29,11 +27,22 @@ _SHIFT = 21  # bits of a code point
 
 
 def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
-    """The most frequent runs without ASCII white space over all documents, in order of code points."""
+    """Frequent runs without ASCII white space over all documents, in order of code points.
+
+    These are all words that occur at least so often that no more than ``limit`` do, and
+    at least twice. How often that is follows from a histogram, so no other words travel.
+    """
     words = docs.select(F.explode(F.split(F.col("text").cast("string"), r"[\x20\x09-\x0D]+")).alias("word"))
-    counts = words.where("word <> ''").groupBy("word").agg(F.count("*").alias("times"))
-    top = counts.where("times > 1").orderBy(F.desc("times"), "word").limit(limit)
-    return sorted(row["word"] for row in top.select("word").collect())
+    counts = words.where("word <> ''").groupBy("word").agg(F.count("*").alias("times")).where("times > 1")
+    # Eight steps for every doubling; up to eight occurrences each number has a step of its own.
+    counts = stored(counts.select("word", F.floor(F.log2("times") * 8).alias("step")), "word-counts")
+    least, total = None, 0
+    for row in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["step"]
+    return [] if least is None else sorted(row["word"] for row in counts.where(F.col("step") >= least).select("word").collect())
 
 
 def compile_lexicon(words: Sequence[str], ids: Sequence[Sequence[int]]) -> dict[str, np.ndarray]:
@@ -124,19 +133,6 @@ def save_lexicon(docs: DataFrame, tokenizer_file: str) -> str:
     return folder
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    """One tokenizer per worker, for both directions."""
-    return load_tokenizer(path)
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str, folder: str) -> PieceEncoder:
-    """The encoder of one lexicon; a worker that outlives a job lets go of the last one's."""
-    lexicon = {name: mapped(f"{folder}/{name}", kind) for name, kind in _FILES.items()}
-    return PieceEncoder(_tokenizer(tokenizer_file), known=lambda *spans: look_up(lexicon, *spans))
-
-
 def encoded_text(tokenizer_file: str, lexicon: str, text: str = "text") -> Column:
     """Token ids of a text, as the tokenizer gives them without added special tokens.
 
@@ -145,15 +141,18 @@ def encoded_text(tokenizer_file: str, lexicon: str, text: str = "text") -> Colum
     """
 
     @F.arrow_udf("array<int>")
-    def encoded(batch: pa.Array) -> pa.Array:
-        texts = [t or "" for t in batch.to_pylist()]
-        ids, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-        for part in groups(texts):
-            own, ends = _encoder(tokenizer_file, lexicon).encode(texts[part])
-            sizes.append(np.diff(ends, prepend=0))
-            ids.append(own)
-        offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32)))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Made anew for every task, so that a worker that waits for the next job holds no memory.
+        arrays = {name: mapped(f"{lexicon}/{name}", kind) for name, kind in _FILES.items()}
+        encoder = PieceEncoder(load_tokenizer(tokenizer_file), known=lambda *spans: look_up(arrays, *spans))
+        for batch in batches:
+            ids, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
+            for texts in text_groups(batch):
+                own, ends = encoder.encode(texts)
+                sizes.append(np.diff(ends, prepend=0))
+                ids.append(own)
+            offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+            yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).view(np.int32)))
 
     return encoded(F.col(text).cast("string"))
 
@@ -162,12 +161,14 @@ def decoded_text(tokenizer_file: str, ids: str = "ids") -> Column:
     """The text that the tokenizer makes of token ids, special tokens included."""
 
     @F.arrow_udf("string")
-    def decoded(batch: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(tokenizer_file)
-        out = []
-        for start in range(0, len(batch), 500):
-            out += tokenizer.decode_batch(batch.slice(start, 500).to_pylist(), skip_special_tokens=False)
-        return pa.array(out, pa.string())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = load_tokenizer(tokenizer_file)
+        for batch in batches:
+            out = [pa.array([], pa.string())]
+            for start in range(0, len(batch), 500):
+                texts = tokenizer.decode_batch(batch.slice(start, 500).to_pylist(), skip_special_tokens=False)
+                out.append(pa.array(texts, pa.string()))
+            yield pa.concat_arrays(out)
 
     # With an expression in between, Spark encodes only once when both ids and text are selected.
     return decoded(F.coalesce(F.col(ids), F.array().cast("array<int>")))

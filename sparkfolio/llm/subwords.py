@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from sparkfolio.llm.text_arrays import BETWEEN, code_points, runs, space_separated, span_hashes
 
-#: A worker remembers the ids of at most so many pieces; further ones are encoded each time.
+#: A worker remembers the ids of about so many pieces and forgets those that it has not met for longest.
 REMEMBERED = 200_000
 
 #: White space beyond ASCII, by the widest definition in use.
@@ -54,36 +55,45 @@ class PieceEncoder:
     def __init__(self, tokenizer: Tokenizer, pieces: Callable[[np.ndarray], Spans] = space_separated, known: Lookup | None = None):
         self._tokenizer, self._pieces, self._known = tokenizer, pieces, known
         self._seen: dict[int, bytes] = {}
+        self._before: dict[int, bytes] = {}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where the ids of each text end."""
         points, ends = code_points(texts)
         starts, stops = self._pieces(points)
         hashes, first, piece = np.unique(span_hashes(points, starts, stops), return_index=True, return_inverse=True)
-        starts_of, stops_of = starts[first], stops[first]
-        lists: list = [None] * len(hashes)
-        missing = range(len(hashes))
+        begins, sizes, missing = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64), np.ones(len(hashes), bool)
+        ids = np.empty(0, np.uint32)
         if self._known:
-            found, found_ends, found_ids = self._known(points, starts_of, stops_of)
-            for i, ids in zip(found.tolist(), np.split(found_ids, found_ends[:-1]) if len(found) else []):
-                lists[i] = ids.tobytes()
-            missing = np.setdiff1d(np.arange(len(hashes)), found).tolist()
-        keys = hashes.tolist()
-        new = []
-        for i in missing:
-            lists[i] = self._seen.get(keys[i])
-            if lists[i] is None:
-                new.append(i)
-        raw = points.astype(np.uint32)
-        words = [raw[starts_of[i] : stops_of[i]].tobytes().decode("utf-32-le", "surrogatepass") for i in new]
-        for i, encoding in zip(new, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            lists[i] = np.array(encoding.ids, np.uint32).tobytes()
-            if len(self._seen) < REMEMBERED:
-                self._seen[keys[i]] = lists[i]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
-        flat = np.frombuffer(b"".join(lists), np.uint32)
-        begins = np.r_[0, np.cumsum(sizes)]
+            found, found_ends, ids = self._known(points, starts[first], stops[first])
+            sizes[found] = np.diff(found_ends, prepend=0)
+            begins[found] = found_ends - sizes[found]
+            missing[found] = False
+        others = np.flatnonzero(missing)
+        text, spans = "\n".join(texts), first[others]
+        lists = self._remembered(text, hashes[others].tolist(), starts[spans].tolist(), stops[spans].tolist())
+        sizes[others] = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
+        begins[others] = len(ids) + np.cumsum(sizes[others]) - sizes[others]
+        ids = np.concatenate([ids, np.frombuffer(b"".join(lists), np.uint32)])
         own = sizes[piece]
         before = np.r_[0, np.cumsum(own)]
-        ids = flat[np.arange(before[-1]) + np.repeat(begins[piece] - before[:-1], own)]
+        ids = ids[np.arange(before[-1]) + np.repeat(begins[piece] - before[:-1], own)]
         return ids, before[np.searchsorted(starts, ends)]
+
+    def _remembered(self, text: str, keys: list[int], starts: list[int], stops: list[int]) -> list[bytes]:
+        """The ids of every piece, as bytes; the tokenizer sees only those that were not met lately."""
+        lists = list(map(self._seen.get, keys))
+        new = []
+        for i, ids in enumerate(lists):
+            if ids is None:
+                lists[i] = ids = self._before.get(keys[i])
+                if ids is None:
+                    new.append(i)
+                else:
+                    self._seen[keys[i]] = ids
+        pieces = [text[starts[i] : stops[i]] for i in new]
+        for i, encoding in zip(new, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            lists[i] = self._seen[keys[i]] = array("I", encoding.ids).tobytes()
+        if len(self._seen) > REMEMBERED // 2:
+            self._before, self._seen = self._seen, {}
+        return lists

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Stands between two texts. It lies above the last code point, so no text holds it.
 BETWEEN = 0x110000
@@ -26,6 +28,16 @@ def groups(texts: list[str], chars: int = 1 << 19) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
+def text_groups(texts: pa.Array, chars: int = 1 << 19) -> Iterator[list[str]]:
+    """The texts in runs of about ``chars`` bytes, so that few of them are Python strings at a time; null is empty."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(sizes) // chars
+    cuts = [0, *(np.flatnonzero(run[1:] != run[:-1]) + 1).tolist(), len(texts)]
+    for start, stop in zip(cuts, cuts[1:]):
+        if stop > start:
+            yield [t or "" for t in texts.slice(start, stop - start).to_pylist()]
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one array of code points, ``BETWEEN`` after each, and where each ends."""
     joined = "\n".join(texts) + "\n"

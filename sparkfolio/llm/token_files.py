@@ -14,7 +14,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.llm.storage import mapped, open_filesystem, write_file
 from sparkfolio.llm.subwords import PieceEncoder, blank_led_pieces, load_tokenizer
-from sparkfolio.llm.text_arrays import groups
+from sparkfolio.llm.text_arrays import text_groups
 
 
 @dataclass(frozen=True)
@@ -41,11 +40,6 @@ class TokenPart:
     without_id: int
 
 
-@cache
-def _encoder(tokenizer_file: str) -> PieceEncoder:
-    return PieceEncoder(load_tokenizer(tokenizer_file), blank_led_pieces)
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> list[TokenPart]:
     """Encode the texts of ``docs`` and write them to new parts under ``folder``.
 
@@ -59,7 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     id_type = "<u2" if size <= 1 << 16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = PieceEncoder(load_tokenizer(tokenizer_file), blank_led_pieces)
         number = TaskContext.get().partitionId()
         part = f"{folder}/part-{number:05d}-{uuid.uuid4().hex}"
         files, path = open_filesystem(part)
@@ -71,12 +65,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             files.open_output_stream(f"{path}/doc_ids") as doc_ids_out,
         ):
             for batch in batches:
-                texts = [t or "" for t in batch["text"].to_pylist()]
                 doc_ids_out.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8").tobytes())
-                documents += len(texts)
+                documents += len(batch)
                 without_id += batch["doc_id"].null_count
-                for own in groups(texts):
-                    ids, ends = encoder.encode(texts[own])
+                for texts in text_groups(batch["text"]):
+                    ids, ends = encoder.encode(texts)
                     ids_out.write(np.insert(ids, ends, end_id).astype(id_type).tobytes())
                     ends = tokens + ends + np.arange(1, len(ends) + 1)
                     offsets_out.write(ends.astype("<i8").tobytes())
