@@ -24,44 +24,63 @@ SPAN = "struct<kind:string,start:int,end:int,disguised:boolean>"
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# Starts only where a run of digits does and never gives digits back, so long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Cyrillic and Greek letters that look like ASCII ones.
-_LOOK_ALIKE = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo"))
-_DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
+#: Cyrillic, Greek and Latin letters that look like ASCII ones.
+_LOOK_ALIKE = dict(zip(
+    "АВЕКМНОРСТХЅІЈаеорсухіјѕһԁԛԝӏΑΒΕΖΗΙΚΜΝΟΡΤΥΧοɡɑıℓ",
+    "ABEKMHOPCTXSIJaeopcyxijshdqwlABEZHIKMNOPTYXogail",
+))
+_DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine oh".split(), "01234567890"))
+_REPEATS = {"double": 2, "triple": 3}
 
 
 @cache
 def _ascii_of() -> dict[int, str]:
-    """Look-alikes and all compatibility forms (full width, mathematical) of single ASCII characters."""
+    """Characters that stand for a single ASCII one.
+
+    Look-alike letters, compatibility forms (full width, mathematical), and the decimal
+    digits of all scripts.
+    """
     forms = {ord(a): b for a, b in _LOOK_ALIKE.items()}
     for start, stop in ((0x2460, 0x2474), (0xFF01, 0xFF5F), (0x1D400, 0x1D800), (0xFE50, 0xFE70)):
         for point in range(start, stop):
             plain = unicodedata.normalize("NFKC", chr(point))
             if len(plain) == 1 and plain.isascii():
                 forms[point] = plain
-    return forms
+    digits = {point: unicodedata.decimal(chr(point), None) for point in range(0x80, 0x20000)}
+    return forms | {point: str(digit) for point, digit in digits.items() if digit is not None}
+
+
+@cache
+def _look_alikes() -> re.Pattern:
+    """Finds every look-alike of the basic plane; those beyond it are few, and ``_BEYOND`` finds all characters there."""
+    return re.compile(f"[{''.join(re.escape(chr(point)) for point in _ascii_of() if point < 0x10000)}]")
+
 
+_BEYOND = re.compile("[\U00010000-\U0001ffff]")
+#: Other blanks and dashes than the ASCII ones, between the parts of a number.
+_NUMBER_GAP = re.compile("(?<=[0-9()])(?:([\u00a0\u2000-\u200a\u202f])|[\u2010-\u2015\u2212])(?=[0-9()])")
 
-#: The blocks that hold all look-alikes.
-_LOOK_ALIKES = re.compile("[\u0370-\u04ff\u2460-\u2473\ufe50-\ufe6f\uff01-\uff5e\U0001d400-\U0001d7ff]")
 _SPELLED_DIGIT = "|".join(_DIGIT_WORDS)
-_OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
+_SPELLED = rf"(?:(?:{'|'.join(_REPEATS)})[\s-])?(?:{_SPELLED_DIGIT})"
+_OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 #: Invisible characters; runs of spelled digits; "at" and "dot" in brackets;
 #: a bare " at " or " dot " only where a bare " dot " follows within the same address.
 _DISGUISE = re.compile(
     rf"(?P<nothing>[\u200b-\u200d\u2060\ufeff\xad])"
-    rf"|\b(?P<digits>(?:{_SPELLED_DIGIT})(?:[\s-](?:{_SPELLED_DIGIT}))*)\b"
+    rf"|\b(?P<digits>{_SPELLED}(?:[\s-]{_SPELLED})*)\b"
     rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w) at (?=[a-z0-9-]+(?: dot [a-z0-9-]+)+))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|(?<=\w) dot (?=[a-z0-9]))",
     re.IGNORECASE,
 )
-_BRACKETED = re.compile(r"[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
+_BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]")
 #: A spelled digit next to another digit, as in every identifier that holds one.
 _SPELLED_NEAR_DIGIT = re.compile(
-    rf"(?:[0-9]|{_SPELLED_DIGIT})[\s().-]+(?:{_SPELLED_DIGIT})\b|\b(?:{_SPELLED_DIGIT})[\s().-]+[0-9]"
+    rf"(?:[0-9]|{_SPELLED_DIGIT})[\s().-]+{_SPELLED}\b|\b(?:{_SPELLED_DIGIT})[\s().-]+[0-9]"
 )
 _INVISIBLE = re.compile("[\u200b-\u200d\u2060\ufeff\xad]")
 
@@ -121,10 +140,27 @@ def _without_email_words(text: str, plain: list[tuple[int, int, int]]) -> str:
     return "".join([*pieces, text[done:]])
 
 
+def _spelled_digits(words: str, at: int) -> list[tuple[str, int, int]]:
+    """The digits that ``words`` spell, each with its source span; "double five" gives two with the same span."""
+    found, start, times = [], None, 1
+    for word in re.finditer(r"[^\s-]+", words):
+        start = word.start() if start is None else start
+        if word[0].lower() in _REPEATS:
+            times = _REPEATS[word[0].lower()]
+        else:
+            found += [(_DIGIT_WORDS[word[0].lower()], at + start, at + word.end())] * times
+            start, times = None, 1
+    return found
+
+
 def disguised_identifiers(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the rewritten text shows, at their source spans."""
-    alike = not text.isascii() and _LOOK_ALIKES.search(text)
-    same_length = text.translate(_ascii_of()) if alike else text
+    same_length = text
+    if not text.isascii():
+        if _look_alikes().search(text) or _BEYOND.search(text):
+            same_length = text.translate(_ascii_of())
+        same_length = _NUMBER_GAP.sub(lambda gap: " " if gap[1] else "-", same_length)
+    alike = same_length != text
     maybe = _maybe_disguised(same_length)
     if not alike and not maybe:
         return []
@@ -133,8 +169,7 @@ def disguised_identifiers(text: str, plain: list[tuple[int, int, int]]) -> list[
     targets, starts, ends = [0], [0], [None]
     for m in _DISGUISE.finditer(_without_email_words(same_length, plain)) if maybe else ():
         if m["digits"]:
-            words = list(re.finditer(r"[^\s-]+", m[0]))
-            new = [(_DIGIT_WORDS[w[0].lower()], m.start() + w.start(), m.start() + w.end()) for w in words]
+            new = _spelled_digits(m[0], m.start())
         else:
             new = [("@" if m["at"] else ".", *m.span())] if not m["nothing"] else []
         pieces += [same_length[done : m.start()], *(character for character, _, _ in new)]
@@ -155,11 +190,17 @@ def disguised_identifiers(text: str, plain: list[tuple[int, int, int]]) -> list[
         start = starts[last] + position - targets[last]
         return start, ends[last] or start + 1
 
+    known = sorted(plain)
+
+    def inside_plain(kind: int, first: int, last: int) -> bool:
+        """Identifiers of a kind don't overlap, so only the last one that starts by ``first`` can hold the span."""
+        before = bisect_right(known, (kind, first, len(text))) - 1
+        return before >= 0 and known[before][0] == kind and last <= known[before][2]
+
     found = []
     for kind, start, end in plain_identifiers(rewritten):
         first, last = source(start)[0], source(end - 1)[1]
-        changed = text[first:last] != rewritten[start:end]
-        if changed and not any(k == kind and a <= first and last <= b for k, a, b in plain):
+        if text[first:last] != rewritten[start:end] and not inside_plain(kind, first, last):
             found.append((kind, first, last))
     return found
 

@@ -37,3 +37,9 @@ def test_rows_without_an_id_or_with_the_same_one_are_judged_each_for_itself(spar
     assert sorted((r["doc_id"] or 0, r["text"]) for r in clean) == sorted((i or 0, t) for i, t in rows if t != leak)
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, one), (3, two), (7, leak)])
+
+
+def test_columns_of_any_name_pass_through(spark, sf):
+    docs = spark.createDataFrame([(1, "some text to keep", 70), (2, "another text to keep", 71)], "doc_id long, text string, row_number long")
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.drop_benchmark_leaks, corpus_pipeline.mask_personal_data):
+        assert sorted(map(tuple, stage(spark, docs, sf).collect())) == sorted(map(tuple, docs.collect()))
