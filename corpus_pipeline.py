@@ -23,14 +23,18 @@ from sparkfolio.llm.storage import stored
 from sparkfolio.sources.tables import read_table
 
 
+#: The column of row numbers, named unlike any column that documents come with.
+_ROW = "corpus_pipeline_row"
+
+
 def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``docs`` with a unique number in each row, and (doc_id, text) with that number as the id.
 
     The numbers are stored, so that they stay the same however often the rows are read.
     Decisions on a row then hold for that row alone, even if its id is null or repeated.
     """
-    keyed = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
-    return keyed, keyed.select(F.col("row_number").alias("doc_id"), "text")
+    keyed = stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-rows")
+    return keyed, keyed.select(F.col(_ROW).alias("doc_id"), "text")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -42,24 +46,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One row of every group: the one with the smallest id, or any if none has an id."""
     keyed, texts = _keyed(docs)
-    members = near_duplicate_groups(texts).select(F.col("doc_id").alias("row_number"), "component_id")
-    members = members.join(keyed.select("row_number", "doc_id"), "row_number")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
-    kept = members.groupBy("component_id").agg(first.alias("row_number"))
-    return keyed.join(kept, "row_number", "left_semi").select(docs.columns)
+    members = near_duplicate_groups(texts).select(F.col("doc_id").alias(_ROW), "component_id")
+    members = members.join(keyed.select(_ROW, "doc_id"), _ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", _ROW))[_ROW]
+    kept = members.groupBy("component_id").agg(first.alias(_ROW))
+    return keyed.join(kept, _ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without benchmark items."""
     keyed, texts = _keyed(docs)
     leaks = benchmark_matches(texts, read_table(spark, source_dir, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias("row_number")).distinct()
-    return keyed.join(leaks, "row_number", "left_anti").select(docs.columns)
+    leaks = leaks.select(F.col("doc_id").alias(_ROW)).distinct()
+    return keyed.join(leaks, _ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, with identifiers replaced by their kind and n_chars brought up to date."""
-    return redacted(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with identifiers replaced by their kind and n_chars, if there, brought up to date."""
+    masked = redacted(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
