@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -49,11 +50,54 @@ def blank_led_pieces(points: np.ndarray) -> Spans:
     return starts, np.minimum(np.append(starts[1:], len(points))[: len(starts)], next_end)
 
 
+def one_by_one(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
+    """The ids of every piece, as bytes."""
+    return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+
+class RunningText:
+    """Encodes blank-led pieces many at a time, as running text, which is faster than one by one.
+
+    Every token of a byte-level tokenizer stands for a known number of bytes, so the
+    bytes of the pieces tell whose ids are whose.
+    """
+
+    #: Pieces in one running text.
+    TOGETHER = 256
+
+    def __init__(self, tokenizer: Tokenizer):
+        vocabulary = tokenizer.get_vocab()
+        self._tokenizer, self._bytes = tokenizer, np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        lists: list[bytes] = [b""] * len(pieces)
+        joins = [len(p) > 1 and p[0] == " " and not p[1].isspace() for p in pieces]
+        alone = [i for i, joined in enumerate(joins) if not joined]
+        for i, ids in zip(alone, one_by_one(self._tokenizer, [pieces[i] for i in alone])):
+            lists[i] = ids
+        led = [i for i, joined in enumerate(joins) if joined]
+        texts = ["".join([pieces[i] for i in led[at : at + self.TOGETHER]]) for at in range(0, len(led), self.TOGETHER)]
+        ids = array("I")
+        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids.extend(encoding.ids)
+        ends = np.cumsum([len(pieces[i].encode()) for i in led])
+        cuts = (np.searchsorted(np.cumsum(self._bytes[np.frombuffer(ids, np.uint32)]), ends) + 1) * 4 if led else ends
+        flat, start = ids.tobytes(), 0
+        for i, stop in zip(led, cuts.tolist()):
+            lists[i], start = flat[start:stop], stop
+        return lists
+
+
 class PieceEncoder:
     """Encodes texts as the tokenizer does, by pieces between which it never looks."""
 
-    def __init__(self, tokenizer: Tokenizer, pieces: Callable[[np.ndarray], Spans] = space_separated, known: Lookup | None = None):
-        self._tokenizer, self._pieces, self._known = tokenizer, pieces, known
+    def __init__(
+        self, tokenizer: Tokenizer, pieces: Callable[[np.ndarray], Spans] = space_separated, known: Lookup | None = None,
+        encode_pieces: Callable[[list[str]], list[bytes]] | None = None,
+    ):
+        self._pieces, self._known = pieces, known
+        self._encode_pieces = encode_pieces or partial(one_by_one, tokenizer)
         self._seen: dict[int, bytes] = {}
         self._before: dict[int, bytes] = {}
 
@@ -91,9 +135,8 @@ class PieceEncoder:
                     new.append(i)
                 else:
                     self._seen[keys[i]] = ids
-        pieces = [text[starts[i] : stops[i]] for i in new]
-        for i, encoding in zip(new, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            lists[i] = self._seen[keys[i]] = array("I", encoding.ids).tobytes()
+        for i, ids in zip(new, self._encode_pieces([text[starts[i] : stops[i]] for i in new])):
+            lists[i] = self._seen[keys[i]] = ids
         if len(self._seen) > REMEMBERED // 2:
             self._before, self._seen = self._seen, {}
         return lists

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.storage import mapped, open_filesystem, write_file
-from sparkfolio.llm.subwords import PieceEncoder, blank_led_pieces, load_tokenizer
+from sparkfolio.llm.subwords import PieceEncoder, RunningText, blank_led_pieces, load_tokenizer
 from sparkfolio.llm.text_arrays import text_groups
 
 
@@ -53,7 +53,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     id_type = "<u2" if size <= 1 << 16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(load_tokenizer(tokenizer_file), blank_led_pieces)
+        tokenizer = load_tokenizer(tokenizer_file)
+        encoder = PieceEncoder(tokenizer, blank_led_pieces, encode_pieces=RunningText(tokenizer))
         number = TaskContext.get().partitionId()
         part = f"{folder}/part-{number:05d}-{uuid.uuid4().hex}"
         files, path = open_filesystem(part)
