@@ -10,7 +10,7 @@ import pytest
 
 from sparkfolio.llm.lexicon import compile_lexicon, decoded_text, encoded_text, look_up, save_lexicon
 from sparkfolio.llm.queries import token_id_files, word_tokens
-from sparkfolio.llm.subwords import PieceEncoder, blank_led_pieces, load_tokenizer
+from sparkfolio.llm.subwords import PieceEncoder, RunningText, blank_led_pieces, load_tokenizer, one_by_one
 from sparkfolio.llm.text_arrays import code_points, space_separated
 from sparkfolio.llm.token_files import read_token_files, token_set, write_token_files
 from tests.llm.frames import documents
@@ -84,3 +84,18 @@ def test_token_files_read_back(spark, sf, tmp_path):
     assert token_set(str(tmp_path / "none")) == [] and read_token_files(spark, str(tmp_path / "none")).count() == 0
     corpus = [tuple(r) for r in spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, token_id_files(spark, sf).collect())) == sorted(_expected(tokenizer, corpus))
+
+
+def test_running_text_splits_like_single_pieces():
+    tokenizer = load_tokenizer(BYTE)
+    pieces = [" word", " it's", " a\n", " tail  ", " <|endoftext|>", "start", " ", "", " été", " 漢字\t", " 12,5", "\n", " x"] * 60
+    assert RunningText(tokenizer)(pieces) == one_by_one(tokenizer, pieces)
+    assert RunningText(tokenizer)([]) == []
+
+
+def test_running_text_gives_the_ids_of_whole_texts():
+    rng, tokenizer = random.Random(6), load_tokenizer(BYTE)
+    texts = ["".join(rng.choices(SIGNS, k=rng.randint(0, 30))) for _ in range(20_000)]
+    ids, ends = PieceEncoder(tokenizer, blank_led_pieces, encode_pieces=RunningText(tokenizer)).encode(texts)
+    expected = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
