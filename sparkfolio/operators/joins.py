@@ -1,4 +1,4 @@
-"""Join helpers: NULL-safe equi-joins, group statistics attached by join, positional pairing."""
+"""Join helpers: NULL-safe equi-joins and positional pairing."""
 
 from __future__ import annotations
 
@@ -18,17 +18,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def with_group_stat(df: DataFrame, keys: list[str], stat: Column, name: str) -> DataFrame:
-    """Attach a per-group aggregate to every row (a window ``fn() OVER (PARTITION BY keys)``).
-
-    Computed as a partially aggregated ``groupBy`` joined back, so a hot group
-    is summed across tasks instead of buffered in one; AQE broadcasts the
-    aggregate when it is small at run time.
-    """
-    agg = df.groupBy(*keys).agg(stat.alias(name))
-    return null_safe_join(df, agg, keys)
-
-
 def pair_by_position(left: DataFrame, left_order: list[Column], right: DataFrame, right_order: list[Column],
                      how: str = "right") -> DataFrame:
     """Pair the n-th row of ``left`` with the n-th row of ``right`` in the given orders.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkfolio.functions.numbers import percent_of, ratio, round_half_even, rounded_quotient
+from sparkfolio.functions.numbers import percent_of, round_half_even, rounded_quotient
 from sparkfolio.operators import profile
 from sparkfolio.operators.cleaning import drop_sparse_rows, null_count, recode, renumber, to_number
 from sparkfolio.operators.quantiles import exact_quantiles
