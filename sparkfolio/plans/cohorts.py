@@ -99,6 +99,30 @@ def year_end_snapshots(terms: DataFrame) -> DataFrame:
     )
 
 
+def service_spells(terms: DataFrame) -> DataFrame:
+    """Unbroken spells of service, one row each, with the days since the spell before.
+
+    A term continues a spell if it starts by the day after the latest end so far, or
+    follows a term without an end. Ends of earlier spells need no separate care: every
+    later term starts after them anyway. A spell whose last term has no end has none.
+    """
+    order = Window.partitionBy(ENTITY).orderBy("term_start", F.col("term_end").asc_nulls_last())
+    latest_end = F.max("term_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.lag("term_end").over(order).isNotNull() & (F.col("term_start") > F.date_add(latest_end, 1))
+    placed = terms.distinct().withColumns({"opens": opens.cast("int"), "place": F.row_number().over(order)})
+    numbered = placed.withColumn("spell_no", (F.sum(F.coalesce("opens", F.lit(0))).over(order) + 1).cast("int"))
+    spells = numbered.groupBy(ENTITY, "spell_no").agg(
+        F.min("term_start").alias("spell_start"),
+        F.when(F.max_by("term_end", "place").isNotNull(), F.max("term_end")).alias("spell_end"),
+        F.count("*").alias("terms"),
+        F.array_sort(F.collect_set("term_type")).alias("term_types"),
+        F.array_sort(F.collect_set("state")).alias("states"),
+        F.array_sort(F.collect_set("party")).alias("parties"),
+    )
+    end_before = F.lag("spell_end").over(Window.partitionBy(ENTITY).orderBy("spell_no"))
+    return spells.withColumn("break_days", F.date_diff("spell_start", end_before))
+
+
 def retention(activity: DataFrame, cohort_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Retention table from ``(id_bioguide, *cohort_cols, period)`` activity rows.
 
@@ -251,6 +275,11 @@ def cohort_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention(active_activity(terms).join(people, ENTITY), ["gender"])
 
 
+def cohort_service_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who left office and came back, and after how long: each lawmaker's unbroken spells of service."""
+    return service_spells(read_table(spark, source_dir, "lawmaker_terms"))
+
+
 def cohort_house_to_senate(spark: SparkSession, source_dir: str, horizons=(5, 10, 15)) -> DataFrame:
     """Share of representatives who went on to the Senate in time, per century of entry."""
     return house_to_senate(read_table(spark, source_dir, "lawmaker_terms"), horizons)
@@ -375,3 +404,28 @@ SELECT CAST(year(first_rep) // 100 + 1 AS INTEGER) AS first_century, h AS horizo
        count(*) FILTER (WHERE after < h) AS moved, count(*) FILTER (WHERE after < h) / count(*) AS moved_share
 FROM years, (SELECT unnest([5, 10, 15]) AS h) WHERE seen >= h GROUP BY ALL
 """
+
+SERVICE_SPELLS_SQL = """
+WITH placed AS (
+  SELECT *, row_number() OVER w AS n, lag(term_end) OVER w AS end_before
+  FROM (SELECT DISTINCT * FROM lawmaker_terms)
+  WINDOW w AS (PARTITION BY id_bioguide ORDER BY term_start)
+),
+openings AS (
+  SELECT *, n = 1 OR (end_before IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM placed e WHERE e.id_bioguide = p.id_bioguide AND e.n < p.n AND e.term_end >= p.term_start - 1)) AS opens
+  FROM placed p
+),
+numbered AS (
+  SELECT *, CAST(sum(CAST(opens AS INTEGER)) OVER (PARTITION BY id_bioguide ORDER BY n) AS INTEGER) AS spell_no FROM openings
+),
+spells AS (
+  SELECT id_bioguide, spell_no, min(term_start) AS spell_start,
+         CASE WHEN last(term_end ORDER BY n) IS NOT NULL THEN max(term_end) END AS spell_end, count(*) AS terms,
+         list_sort(list_distinct(list(term_type))) AS term_types, list_sort(list_distinct(list(state))) AS states,
+         list_sort(list_distinct(list(party))) AS parties
+  FROM numbered GROUP BY id_bioguide, spell_no
+)
+SELECT *, CAST(spell_start - lag(spell_end) OVER (PARTITION BY id_bioguide ORDER BY spell_no) AS INTEGER) AS break_days
+FROM spells
+"""

@@ -220,6 +220,29 @@ def complete_series(df: DataFrame, keys=SERIES) -> DataFrame:
     return found.withColumn("filled_sales", line).drop("_a", "_b")
 
 
+def seasonal_adjustment(complete: DataFrame) -> DataFrame:
+    """Trend, seasonal index and seasonally adjusted value of complete monthly series.
+
+    The trend is the mean of the 13 months around each month, the outer two with half
+    weight. A calendar month's index is its mean ratio to the trend, scaled so that the
+    twelve average 1; a series that lacks the ratio of any calendar month has none.
+    """
+    by_series = Window.partitionBy(SERIES)
+    in_order = by_series.orderBy(MONTH)
+    inner = in_order.rowsBetween(-5, 5)
+    outer = F.lag("filled_sales", 6).over(in_order) + F.lead("filled_sales", 6).over(in_order)
+    trend = F.when(F.count("filled_sales").over(inner) == 11, F.sum("filled_sales").over(inner) / 12 + outer / 24)
+    to_trend = complete.withColumn("trend", trend).withColumn("to_trend", F.try_divide("filled_sales", "trend"))
+    months = [F.avg(F.when(F.month(MONTH) == month, F.col("to_trend"))).over(by_series) for month in range(1, 13)]
+    indexed = to_trend.withColumn("months", F.array(*months))
+    total = F.aggregate("months", F.lit(0.0), lambda done, month: done + month)
+    index = F.try_divide(F.element_at("months", F.month(MONTH)), total / 12)
+    return indexed.withColumn("seasonal_index", index).select(
+        *SERIES, MONTH, "filled_sales", "trend", "seasonal_index",
+        F.try_divide("filled_sales", "seasonal_index").alias("adjusted_sales"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs over a source folder
 # --------------------------------------------------------------------------
@@ -314,6 +337,11 @@ def retail_complete_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return complete_series(_monthly(spark, source_dir))
 
 
+def retail_seasonal_adjustment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of every monthly series with the season taken out, beside trend and season."""
+    return seasonal_adjustment(complete_series(_monthly(spark, source_dir)))
+
+
 # --------------------------------------------------------------------------
 # Expected results as SQL (DuckDB)
 # --------------------------------------------------------------------------
@@ -467,3 +495,30 @@ FROM filled f
 ASOF LEFT JOIN reported b ON f.area = b.area AND f.kind_of_business = b.kind_of_business AND f.n >= b.n
 ASOF LEFT JOIN reported a ON f.area = a.area AND f.kind_of_business = a.kind_of_business AND f.n <= a.n
 """
+
+SEASONAL_ADJUSTMENT_SQL = f"""
+WITH complete AS ({COMPLETE_SERIES_SQL}),
+numbered AS (SELECT *, 12 * year(sales_month) + month(sales_month) AS n FROM complete),
+trends AS (
+  SELECT c.area, c.kind_of_business, c.n,
+         sum(o.filled_sales * CASE WHEN abs(o.n - c.n) = 6 THEN 1 ELSE 2 END) / 24 AS trend
+  FROM numbered c JOIN numbered o
+    ON o.area = c.area AND o.kind_of_business = c.kind_of_business AND o.n BETWEEN c.n - 6 AND c.n + 6
+  GROUP BY ALL HAVING count(o.filled_sales) = 13
+),
+raw AS (
+  SELECT area, kind_of_business, month(sales_month) AS m, avg(filled_sales / nullif(trend, 0)) AS raw_index
+  FROM numbered JOIN trends USING (area, kind_of_business, n) GROUP BY ALL
+),
+scale AS (SELECT area, kind_of_business, avg(raw_index) AS mean_index FROM raw GROUP BY ALL HAVING count(raw_index) = 12),
+indexed AS (
+  SELECT c.*, t.trend, r.raw_index / nullif(s.mean_index, 0) AS seasonal_index
+  FROM numbered c
+  LEFT JOIN trends t USING (area, kind_of_business, n)
+  LEFT JOIN scale s USING (area, kind_of_business)
+  LEFT JOIN raw r ON r.area = s.area AND r.kind_of_business = s.kind_of_business AND r.m = month(c.sales_month)
+)
+SELECT area, kind_of_business, sales_month, filled_sales, trend, seasonal_index,
+       filled_sales / nullif(seasonal_index, 0) AS adjusted_sales
+FROM indexed
+"""

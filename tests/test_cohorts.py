@@ -7,6 +7,7 @@ from sparkfolio.plans import cohorts
 from tests.oracle import assert_matches
 
 CASES = [
+    (cohorts.cohort_service_spells, cohorts.SERVICE_SPELLS_SQL),
     (cohorts.cohort_house_to_senate, cohorts.HOUSE_TO_SENATE_SQL),
     (cohorts.cohort_first_term, cohorts.FIRST_TERM_SQL),
     (cohorts.cohort_term_periods, cohorts.TERM_PERIODS_SQL),
@@ -53,6 +54,29 @@ def test_snapshot_edges(spark):
     assert len(c) == 1 and c[0].snapshot_date is None
 
 
+def test_spells_end_with_a_gap_of_more_than_a_day(spark):
+    d = dt.date
+    terms = _terms(
+        spark,
+        [
+            ("A", d(2001, 1, 3), d(2009, 1, 2), "sen", "NY", None),
+            ("A", d(2003, 1, 3), d(2005, 1, 2), "rep", "NY", None),  # ends before the term it overlaps
+            ("A", d(2009, 1, 3), d(2011, 1, 2), "rep", "CA", "X"),  # the next day
+            ("A", d(2011, 1, 4), None, "rep", "CA", "X"),  # one day missed
+            ("A", d(2015, 1, 3), d(2017, 1, 2), "rep", "CA", "X"),  # after a term without an end
+            ("A", d(2015, 1, 3), d(2017, 1, 2), "rep", "CA", "X"),
+            ("B", d(2001, 1, 3), None, "rep", "TX", None),
+        ],
+    )
+    rows = cohorts.service_spells(terms).orderBy("id_bioguide", "spell_no").collect()
+    assert [(r.id_bioguide, r.spell_no, r.spell_end, r.terms, r.break_days) for r in rows] == [
+        ("A", 1, d(2011, 1, 2), 3, None),
+        ("A", 2, d(2017, 1, 2), 2, 2),
+        ("B", 1, None, 1, None),
+    ]
+    assert (rows[0].term_types, rows[0].states, rows[0].parties, rows[2].parties) == (["rep", "sen"], ["CA", "NY"], ["X"], [])
+
+
 def test_whole_years_edges(spark):
     from sparkfolio.functions.dates import whole_months, whole_years
 

@@ -7,6 +7,7 @@ from sparkfolio.plans import timeseries as ts
 from tests.oracle import assert_matches
 
 CASES = [
+    (ts.retail_seasonal_adjustment, ts.SEASONAL_ADJUSTMENT_SQL),
     (ts.retail_complete_series, ts.COMPLETE_SERIES_SQL),
     (ts.retail_yearly_totals, ts.YEARLY_TOTALS_SQL),
     (ts.retail_series_comparison, ts.SERIES_COMPARISON_SQL),
