@@ -15,7 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.components import connected_components
@@ -26,6 +27,8 @@ from sparkfolio.llm.text_arrays import code_points, groups, mix, powers, space_s
 BANDS, BAND_BINS = 25, 5
 #: Texts are compared in blocks of about so many shingles, or so many texts if they are short.
 _BLOCK_SHINGLES, _BLOCK_TEXTS = 30_000, 200
+#: Bits of the filter that keeps most texts without a partner out of the shuffle: 8 MB at any number of texts.
+_FILTER_BITS = 1 << 26
 
 _NODE = "struct<no_id:boolean,doc_id:bigint,text_key:bigint>"
 
@@ -143,38 +146,67 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(left, "a").join(right, "b")
     sizes = F.size("set_a") + F.size("set_b")
-    near = F.least(F.size("set_a"), F.size("set_b")) * 100 >= percent * F.greatest(F.size("set_a"), F.size("set_b"))
-    shared = F.when(near, F.size(F.array_intersect("set_a", "set_b"))).otherwise(0)
+    shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * shared >= percent * (sizes - shared)).select("a", "b")
 
 
+def _shared_buckets(banded: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several texts; of buckets that hold the same texts, one is enough."""
+    one, two = F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64(F.lit(1), "node"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), one.alias("one"), two.alias("two"))
+    kept = buckets.where("size > 1").groupBy("size", "one", "two").agg(F.min("bucket").alias("bucket"))
+    return banded.join(kept.select("bucket", "size"), "bucket")
+
+
+def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids``, and some others.
+
+    Every id sets one bit of a filter of fixed size, which is therefore safe to
+    broadcast. The more ids there are, the more other rows pass; none is ever lost.
+    """
+
+    def bit(of: str) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(_FILTER_BITS))
+
+    pages = ids.select(bit("doc_id").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("page"))
+    pages = pages.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    place = F.bitmap_bit_position(bit("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(pages), F.bitmap_bucket_number(bit("doc_id")) == F.col("page"))
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _block_links(percent: int):
     """Compare all texts of two blocks at once; of the links to one component, each text reports the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
-            for sides in zip(*(batch[side].to_pylist() for side in ("texts", "others"))):
-                sets = [[np.array(t["shingles"], np.int64) for t in side] for side in sides]
-                flat = [np.concatenate(side) for side in sets]
-                both = np.intersect1d(*(np.unique(x) for x in flat))
+            for row in range(len(batch)):
+                # One pair of blocks at a time, so that memory doesn't grow with the batch.
+                sides = [batch[side][row].values.flatten() for side in ("texts", "others")]
+                sizes = [pc.list_value_length(shingles).to_numpy() for _, _, shingles in sides]
+                flat = [shingles.flatten().to_numpy() for _, _, shingles in sides]
+                both = np.intersect1d(*map(np.unique, flat))
+                if not len(both):
+                    continue
                 tables = []
-                for own, values in zip(sets, flat):
-                    row = np.repeat(np.arange(len(own)), [len(x) for x in own])
-                    at = np.minimum(np.searchsorted(both, values), max(0, len(both) - 1))
-                    known = both[at] == values if len(both) else np.zeros(len(values), bool)
-                    table = np.zeros((len(own), len(both)), np.float32)
-                    table[row[known], at[known]] = 1
+                for size, values in zip(sizes, flat):
+                    at = np.minimum(np.searchsorted(both, values), len(both) - 1)
+                    known = both[at] == values
+                    table = np.zeros((len(size), len(both)), np.float32)
+                    table[np.repeat(np.arange(len(size)), size)[known], at[known]] = 1
                     tables.append(table)
                 shared = (tables[0] @ tables[1].T).astype(np.int64)
-                union = np.add.outer(*(np.array([len(x) for x in own]) for own in sets)) - shared
+                union = np.add.outer(*sizes) - shared
+                (nodes, components, _), (other_nodes, other_components, _) = sides
                 seen = set()
                 for i, j in np.argwhere(100 * shared >= percent * union).tolist():
-                    one, two = sides[0][i], sides[1][j]
-                    key = i, tuple(two["component"].values())
-                    if one["component"] != two["component"] and key not in seen:
+                    component, other = components[i].as_py(), other_components[j].as_py()
+                    key = i, tuple(other.values())
+                    if component != other and key not in seen:
                         seen.add(key)
-                        links.append({"a": one["node"], "b": two["node"]})
+                        links.append({"a": nodes[i].as_py(), "b": other_nodes[j].as_py()})
             node = pa.struct([("no_id", pa.bool_()), ("doc_id", pa.int64()), ("text_key", pa.int64())])
             yield pa.RecordBatch.from_pylist(links, pa.schema([("a", node), ("b", node)]))
 
@@ -184,33 +216,40 @@ def _block_links(percent: int):
 def _linked_texts(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all texts that are linked with another one.
 
-    ``members`` has the texts of every bucket that holds several. First each bucket's
-    hub is compared with the others: the text that shares most buckets with most texts,
-    so the centre of a large group links nearly all of it at once. In buckets that still
-    hold several components, the texts outside the hub's component are then compared
-    with all others, in blocks of bounded size. So no link between components is lost,
-    and pairs within a component are never formed.
+    ``members`` has the texts of every bucket that holds several, with their number of
+    shingles and the bucket's size. First each bucket's hub is compared with the others:
+    the text that shares most buckets with most texts, so the centre of a large group
+    links nearly all of it at once. In buckets that still hold several components, the
+    texts outside the hub's component are then compared with all others, in blocks of
+    bounded size. So no link between components is lost, and pairs within a component
+    are never formed.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    fame = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("fame"))
-    hubs = members.join(fame, "node").groupBy("bucket").agg(F.max_by("node", F.struct("fame", "node")).alias("hub"))
+    fame = members.groupBy("node").agg(F.sum("size").alias("fame"))
+    hubs = members.join(fame, "node").groupBy("bucket").agg(F.max(F.struct("fame", "node", "n_shingles")).alias("hub"))
+    hubs = hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles"))
     members = stored(members.join(hubs, "bucket").where("node <> hub"), "members-and-hubs")
-    pairs = members.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+    fewer, more = F.least("n_shingles", "hub_shingles"), F.greatest("n_shingles", "hub_shingles")
+    pairs = members.where(100 * fewer >= percent * more)
+    pairs = pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
     links = stored(_similar(pairs, sets, percent), "links")
     linked = stored(connected_components(links), "components")
 
     hub_component = linked.select(F.col("node").alias("hub"), F.col("component").alias("main"))
     current = members.join(linked, "node", "left").join(hub_component, "hub", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"), F.coalesce("main", "hub").alias("main")
+        "bucket",
+        "node",
+        "n_shingles",
+        F.coalesce("component", "node").alias("component"),
+        (F.coalesce("component", "node") != F.coalesce("main", "hub")).alias("outside"),
     )
     several = current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    current = current.join(several.where("low <> high").select("bucket"), "bucket").join(sets, "node")
-    current = stored(current.withColumn("outside", F.col("component") != F.col("main")), "open-buckets")
+    current = stored(current.join(several.where("low <> high").select("bucket"), "bucket"), "open-buckets")
     blocks = current.groupBy("bucket", "outside").agg(
-        F.ceil(F.greatest(F.sum(F.size("shingles")) / _BLOCK_SHINGLES, F.count("*") / _BLOCK_TEXTS)).alias("blocks")
+        F.ceil(F.greatest(F.sum("n_shingles") / _BLOCK_SHINGLES, F.count("*") / _BLOCK_TEXTS)).alias("blocks")
     )
     blocks = (
         current.join(blocks, ["bucket", "outside"])
+        .join(sets, "node")
         .groupBy("bucket", "outside", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("node", "component", "shingles")).alias("texts"))
     )
@@ -247,17 +286,19 @@ def near_duplicate_groups(
     )
     filled = rows.where("n_shingles > 0")
     texts = stored(
-        filled.groupBy("key_1", "key_2").agg(F.min(_text_node()).alias("node"), F.first("bands").alias("bands")),
+        filled.groupBy("key_1", "key_2").agg(
+            F.min(_text_node()).alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+        ),
         "texts",
     )
-    banded = texts.select("node", F.posexplode("bands").alias("band", "value")).select(
-        F.xxhash64("band", "value").alias("bucket"), "node"
+    banded = texts.select("node", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("bucket"), "node", "n_shingles"
     )
-    several = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(banded.join(several, "bucket"), "members")
+    members = stored(_shared_buckets(banded), "members")
     wanted = stored(members.select("node").distinct(), "candidates")
     ids = wanted.select(F.col("node.doc_id").alias("doc_id")).distinct()
-    found = docs.where("doc_id is not null").join(ids, "doc_id", "left_semi")
+    # An inner join, since Spark would carry out a semi-join before the filter.
+    found = _probably_in(docs.where("doc_id is not null"), ids).join(ids, "doc_id").select(docs.columns)
     nameless = docs.where("doc_id is null")
     sets = found.union(nameless).mapInArrow(
         _shingle_sets(words), "doc_id bigint, text_key bigint, shingles array<bigint>"
