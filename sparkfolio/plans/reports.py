@@ -9,6 +9,7 @@ number of months, so ordering them needs no care.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from sparkfolio.functions.dates import month_start
 from sparkfolio.functions.numbers import decimal_mean_half_up, percent_of, rounded_quotient
 from sparkfolio.operators.joins import null_safe_join, pair_by_position
+from sparkfolio.operators.ordering import global_ranks
 from sparkfolio.sources import catalog
 from sparkfolio.sources.tables import read_table
 
@@ -198,6 +200,37 @@ def target_attainment(orders: DataFrame, targets: DataFrame) -> DataFrame:
     ).withColumn("attainment_pct", percent_of("sales", "target_amt"))
 
 
+def customer_segments(leads: DataFrame, orders: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Scores from 1 to 5 of every customer for recency, frequency and sales, and the three as one segment.
+
+    A customer is a lead with orders under its name. A score tells in which fifth the share
+    of customers with strictly worse values falls, so equal values score the same. ``as_of``,
+    by default the latest order date, only sets the day from which recency is counted.
+    """
+    as_of = as_of or orders.agg(F.max("order_date")).first()[0]
+    per_name = orders.groupBy("cust_name").agg(
+        F.max("order_date").alias("last_order"), F.count("*").alias("orders"), F.sum("sales_amt").alias("sales")
+    )
+    scored = leads.select("cust_id", "cust_name").join(per_name, "cust_name")
+    ranked = {"recency_score": "last_order", "frequency_score": "orders", "sales_score": "sales"}
+    for score, value in ranked.items():
+        scored = global_ranks(scored, [F.col(value).asc()], **{score: "rank"})
+    customers = max(1, scored.count())
+    scored = scored.withColumns(
+        {score: (1 + F.floor(5 * (F.col(score) - 1) / customers)).cast("int") for score in ranked}
+    )
+    return scored.select(
+        "cust_id",
+        "cust_name",
+        "last_order",
+        F.date_diff(F.lit(as_of).cast("date"), "last_order").alias("recency_days"),
+        "orders",
+        F.col("sales").cast("decimal(20,2)").alias("sales"),
+        *ranked,
+        F.concat(*(F.col(score).cast("string") for score in ranked)).alias("segment"),
+    )
+
+
 def rekey_orders(leads: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Swap the orders' load serial number for the lead's id; returns (rekeyed, orders without a lead)."""
     ids = leads.select("cust_name", "cust_id")
@@ -257,6 +290,11 @@ def report_lead_conversion(spark: SparkSession, source_dir: str, query: str = LE
     return ask_leads(*_inputs(spark, source_dir), query)
 
 
+def report_customer_segments(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they ordered."""
+    return customer_segments(*_inputs(spark, source_dir), as_of)
+
+
 def leads_orders_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leads without an order and orders without a lead, by customer name."""
     return unmatched_customers(*_inputs(spark, source_dir))
@@ -407,3 +445,20 @@ SELECT sp_assigned, count(*) AS leads, count(*) FILTER (WHERE orders > 0) AS con
        sum(orders) AS orders, sum(sales) AS sales, avg(days) AS mean_days_to_order
 FROM won GROUP BY sp_assigned
 """
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH customers AS (
+  SELECT l.cust_id, l.cust_name, max(o.order_date) AS last_order, count(*) AS orders, sum(o.sales_amt) AS sales
+  FROM leads l JOIN lead_orders o ON o.cust_name = l.cust_name GROUP BY l.cust_id, l.cust_name
+),
+scored AS (
+  SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+         CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+         CAST(1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER () AS INTEGER) AS sales_score
+  FROM customers
+)
+SELECT cust_id, cust_name, last_order, CAST((SELECT max(order_date) FROM lead_orders) - last_order AS INTEGER) AS recency_days,
+       orders, sales, recency_score, frequency_score, sales_score,
+       concat(recency_score, frequency_score, sales_score) AS segment
+FROM scored
+"""

@@ -8,6 +8,7 @@ from sparkfolio.sources import catalog
 from tests.oracle import assert_matches
 
 CASES = [
+    (reports.report_customer_segments, reports.CUSTOMER_SEGMENTS_SQL),
     (pay.pay_department_payroll, pay.DEPARTMENT_PAYROLL_SQL),
     (reports.report_region_rollup, reports.REGION_ROLLUP_SQL),
     (reports.leads_orders_unmatched, reports.UNMATCHED_CUSTOMERS_SQL),
@@ -35,6 +36,18 @@ def _d(s):
     return dt.date.fromisoformat(s)
 
 
+def test_equal_customers_score_the_same(spark):
+    leads = spark.createDataFrame([(i, name) for i, name in enumerate("AABCDX")], "cust_id bigint, cust_name string")
+    rows = [("A", _d("2022-03-01"), 5), ("B", _d("2022-03-01"), 5), ("C", _d("2022-01-01"), 9), ("D", _d("2022-04-01"), 1)]
+    rows += [("D", _d("2022-02-01"), 1), ("nobody", _d("2022-05-01"), 99)]
+    orders = spark.createDataFrame(rows, "cust_name string, order_date date, sales_amt int")
+    orders = orders.withColumn("sales_amt", orders.sales_amt.cast("decimal(10,2)"))
+    got = {r.cust_id: (r.recency_days, r.segment) for r in reports.customer_segments(leads, orders).collect()}
+    assert got == {0: (61, "212"), 1: (61, "212"), 2: (61, "212"), 3: (120, "115"), 4: (30, "551")}
+    early = reports.customer_segments(leads, orders, _d("2022-04-01")).where("cust_id = 4").first()
+    assert (early.recency_days, early.orders) == (0, 2)
+
+
 PAY = "employee_id bigint, change_date date, salary decimal(10,2), promotion string"
 STAFF = "employee_id bigint, emp_name string, join_date date, department string"
 
