@@ -15,6 +15,7 @@ def test_csv_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
     rows = [(1, " pad "), (2, "a\nb"), (3, 'say "x", \\ "'), (4, None), (5, "\t,")]
     df = spark.createDataFrame(rows, "k int, t string")
     assert sorted(map(tuple, files.csv_write_modes(df, str(tmp_path / "csv")).collect())) == rows
+    assert list(tmp_path.glob("csv/*.csv.gz")) and not list(tmp_path.glob("csv/*.csv"))
 
 
 def test_json_with_a_column_of_nulls(spark, tmp_path):
