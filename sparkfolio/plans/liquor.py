@@ -30,6 +30,7 @@ from sparkfolio.operators.cleaning import (
     title_case_columns,
 )
 from sparkfolio.operators.ordering import global_running_sum
+from sparkfolio.operators.repeats import split_repeated
 from sparkfolio.operators.reshape import transpose
 from sparkfolio.session import fresh_folder
 from sparkfolio.sources import files
@@ -320,10 +321,11 @@ def whisky_recent(lines: DataFrame, after: dt.date = dt.date(2024, 1, 31), words
 def repeated_invoices(lines: DataFrame) -> DataFrame:
     """Invoice numbers on more than one line: line count and number of distinct whole lines.
 
-    Identical lines are collapsed with counts first (partial aggregation,
-    NULLs equal), so a heavily repeated invoice is never buffered whole.
+    Only lines that may share their number are shuffled. Identical ones are collapsed with counts
+    first (partial aggregation, NULLs equal), so a heavily repeated invoice is never buffered whole.
     """
-    versions = lines.groupBy(*lines.columns).agg(F.count("*").alias("_n"))
+    shared, _ = split_repeated(lines, ["invoice_and_item_number"])
+    versions = shared.groupBy(*lines.columns).agg(F.count("*").alias("_n"))
     per_invoice = versions.groupBy("invoice_and_item_number").agg(
         F.sum("_n").alias("lines"), F.count("*").alias("versions")
     )

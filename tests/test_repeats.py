@@ -1,8 +1,10 @@
 """Repeated rows are found exactly, and only they are shuffled whole. The rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.repeats import distinct_rows, split_repeated
+from sparkfolio.plans import liquor
 
 ROWS = [(1, None, "a"), (1, None, "a"), (1, "a", None), (1, "", "a"), (2, "b", "b"), (None, None, None), (None, None, None)]
 
@@ -18,3 +20,9 @@ def test_distinct_rows(spark):
 def test_rows_that_share_no_value_stay_apart(spark):
     shared, single = split_repeated(spark.createDataFrame(ROWS, "k int, s string, t string"), ["k"])
     assert single.select("k").collect() == [(2,)] and shared.count() == len(ROWS) - 1
+
+
+@pytest.mark.parametrize("job", [liquor.repeated_invoices])
+def test_lines_without_a_copy_are_not_shuffled_whole(spark, sf, job, capsys):
+    job(spark.read.parquet(f"{sf}/liquor_lines.parquet")).explain()
+    assert "bitmap_construct_agg" in capsys.readouterr().out
