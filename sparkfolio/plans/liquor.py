@@ -381,7 +381,8 @@ def yearly_statement(lines: DataFrame, years=PIVOT_YEARS) -> DataFrame:
 
 def one_line_per_invoice(lines: DataFrame) -> DataFrame:
     """One line per invoice number (an arbitrary one when versions differ)."""
-    return lines.dropDuplicates(["invoice_and_item_number"])
+    shared, single = split_repeated(lines, ["invoice_and_item_number"])
+    return shared.dropDuplicates(["invoice_and_item_number"]).union(single)
 
 
 # --------------------------------------------------------------------------
