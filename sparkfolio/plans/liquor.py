@@ -30,7 +30,7 @@ from sparkfolio.operators.cleaning import (
     title_case_columns,
 )
 from sparkfolio.operators.ordering import global_running_sum
-from sparkfolio.operators.repeats import split_repeated
+from sparkfolio.operators.repeats import distinct_rows, split_repeated
 from sparkfolio.operators.reshape import transpose
 from sparkfolio.session import fresh_folder
 from sparkfolio.sources import files
@@ -89,7 +89,7 @@ def county_code_lookup(codes: DataFrame, overrides: DataFrame | None = None) ->
 
 def standardise(lines: DataFrame) -> DataFrame:
     """Whole-row repeats kept once; title-case names; Bill_Number; parsed Order_Date and its parts."""
-    df = title_case_columns(lines.distinct())
+    df = title_case_columns(distinct_rows(lines))
     df = df.withColumnRenamed("Invoice_And_Item_Number", "Bill_Number")
     df = df.withColumn("Order_Date", F.try_to_date(F.col("Date"), "yyyy-MM-dd")).drop("Date")
     df = with_date_parts(df, "Order_Date", "Order_")
