@@ -361,18 +361,22 @@ def yearly_statement(lines: DataFrame, years=PIVOT_YEARS) -> DataFrame:
     """Business figures with one row per measure, one column per year and one for all lines.
 
     Repeated lines count once. Stores and items are counted anew over all years, since one
-    that sold in two years is still one. The sums per year, store and item come first, so
-    that the distinct counts run over far fewer rows than there are lines.
+    that sold in two years is still one. Stores and items are grouped each on their own, so
+    that a task holds one group per store or item and year, not one per pair of them.
     """
     measures = {"bottles": "bottles_sold", "liters": "volume_sold_liters", "dollars": "sale_dollars"}
-    sold = lines.distinct().groupBy(F.year(sale_date()).alias("year"), "store_number", "item_number").agg(
-        F.count("*").alias("lines"), *[F.sum(column).alias(m) for m, column in measures.items()]
+    sides = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("number"))
+                      for kind, column in (("store", "store_number"), ("item", "item_number"))])
+    sold = distinct_rows(lines).select(F.year(sale_date()).alias("year"), *measures.values(), F.inline(sides))
+    once = F.col("kind") == "store"  # every line comes once for its store and once for its item
+    sold = sold.groupBy("year", "kind", "number").agg(
+        F.count_if(once).alias("lines"), *[F.sum(F.when(once, F.col(column))).alias(m) for m, column in measures.items()]
     )
     yearly = sold.rollup("year").agg(
         F.when(F.grouping("year") == 1, "all").otherwise(F.col("year").cast("string")).alias("span"),
         F.sum("lines").alias("lines"),
-        F.count_distinct("store_number").alias("stores"),
-        F.count_distinct("item_number").alias("items"),
+        F.count_distinct(F.when(once, F.col("number"))).alias("stores"),
+        F.count_distinct(F.when(~once, F.col("number"))).alias("items"),
         *[F.sum(m).alias(m) for m in measures],
     )
     columns = {f"y{year}": str(year) for year in years} | {"all_years": "all"}

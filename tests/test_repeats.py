@@ -22,7 +22,7 @@ def test_rows_that_share_no_value_stay_apart(spark):
     assert single.select("k").collect() == [(2,)] and shared.count() == len(ROWS) - 1
 
 
-@pytest.mark.parametrize("job", [liquor.repeated_invoices, liquor.one_line_per_invoice, liquor.standardise])
+@pytest.mark.parametrize("job", [liquor.repeated_invoices, liquor.one_line_per_invoice, liquor.yearly_statement, liquor.standardise])
 def test_lines_without_a_copy_are_not_shuffled_whole(spark, sf, job, capsys):
     job(spark.read.parquet(f"{sf}/liquor_lines.parquet")).explain()
     assert "bitmap_construct_agg" in capsys.readouterr().out
