@@ -58,3 +58,23 @@ def test_row_numbers_take_one_range_shuffle(spark):
 
 def test_upper_case_text_only(spark):
     assert tuple(upper_strings(spark.createDataFrame([("é b", 1)], "t string, n int")).first()) == ("É B", 1)
+
+
+def test_partitioned_rows_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    df = spark.range(1000).selectExpr("id AS n", "nullif(id % 70, 0) AS k").coalesce(1)  # more values than files are open at a time
+    spark.sql(f"CREATE TABLE by_k (n BIGINT, k BIGINT) USING parquet PARTITIONED BY (k) LOCATION '{tmp_path}/by_k'")
+    plans, write = [], type(df.write).parquet
+
+    def planned(writer, path):
+        plans.append(spark.sql("EXPLAIN INSERT INTO by_k SELECT id, id % 70 FROM range(1000)").first()[0])
+        write(writer, path)
+
+    monkeypatch.setattr(type(df.write), "parquet", planned)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rewrite = df.where("k = 1").withColumn("n", -F.col("n"))
+    back = files.partitioned_overwrite(df, str(tmp_path / "table"), ["k"], rewrite)
+    spark.sql("DROP TABLE by_k")
+    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    expected = [(-n if n % 70 == 1 else n, n % 70 or None) for n in range(1000)]
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, expected))
