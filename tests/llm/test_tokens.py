@@ -6,7 +6,9 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sparkfolio.llm.lexicon import compile_lexicon, decoded_text, encoded_text, look_up, save_lexicon
 from sparkfolio.llm.queries import token_id_files, word_tokens
@@ -99,3 +101,15 @@ def test_running_text_gives_the_ids_of_whole_texts():
     ids, ends = PieceEncoder(tokenizer, blank_led_pieces, encode_pieces=RunningText(tokenizer)).encode(texts)
     expected = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+
+
+def test_results_leave_a_worker_before_its_batch_ends(spark, monkeypatch):
+    made, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda f: made.append(f) or arrow_udf(kind)(f))
+    texts = ["some words " * 100] * 1200 + [None]
+    encoded_text(WORD, save_lexicon(documents(spark, [(1, "some some words words")]), WORD))
+    decoded_text(WORD)
+    ids = list(made[0](iter([pa.array(texts)])))
+    back = list(made[1](iter([pa.concat_arrays(ids)])))
+    assert len(ids) > 1 and len(back) > 1
+    assert sum(map(len, ids)) == sum(map(len, back)) == len(texts)
