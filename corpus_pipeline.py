@@ -74,7 +74,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     ids = docs.select("doc_id", encoded_text(tokenizer, save_lexicon(docs, tokenizer)).alias("ids"))
     # Stored first, so that workers that encode and workers that decode don't need memory at once.
-    ids = stored(ids, "token-ids")
+    ids = stored(ids, "token-ids", compression="zstd")
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", decoded_text(tokenizer).alias("decoded"))
 
 

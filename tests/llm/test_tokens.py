@@ -103,6 +103,11 @@ def test_running_text_gives_the_ids_of_whole_texts():
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
 
 
+def test_encoding_and_decoding_workers_never_run_together(spark, sf, capsys):
+    word_tokens(spark, sf).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_results_leave_a_worker_before_its_batch_ends(spark, monkeypatch):
     made, arrow_udf = [], F.arrow_udf
     monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda f: made.append(f) or arrow_udf(kind)(f))
