@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sparkfolio.llm import subwords
 from sparkfolio.llm.lexicon import compile_lexicon, decoded_text, encoded_text, look_up, save_lexicon
 from sparkfolio.llm.queries import token_id_files, word_tokens
 from sparkfolio.llm.subwords import PieceEncoder, RunningText, blank_led_pieces, load_tokenizer, one_by_one
@@ -118,3 +119,24 @@ def test_results_leave_a_worker_before_its_batch_ends(spark, monkeypatch):
     back = list(made[1](iter([pa.concat_arrays(ids)])))
     assert len(ids) > 1 and len(back) > 1
     assert sum(map(len, ids)) == sum(map(len, back)) == len(texts)
+
+
+def test_pieces_met_lately_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(subwords, "REMEMBERED", 40)
+    tokenizer, asked = load_tokenizer(WORD), []
+    encoder = PieceEncoder(tokenizer, encode_pieces=lambda pieces: asked.extend(pieces) or one_by_one(tokenizer, pieces))
+    for turn in range(30):
+        text = " ".join(["often", "again", *(f"rare{turn}x{i}" for i in range(10))])
+        assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked.count("often") == asked.count("again") == 1 and len(asked) == 302
+    encoder.encode(["rare0x0"])
+    assert len(asked) == 303
+
+
+def test_many_different_pieces_are_encoded_only_once():
+    asked = []
+    encoder = PieceEncoder(load_tokenizer(WORD), encode_pieces=lambda pieces: asked.extend(pieces) or [b"\1\0\0\0"] * len(pieces))
+    for _ in range(2):
+        for first in range(0, 300_000, 50_000):
+            assert len(encoder.encode([" ".join(map(str, range(first, first + 50_000)))])[0]) == 50_000
+    assert len(asked) == 300_000
