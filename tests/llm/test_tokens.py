@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfolio.llm import subwords
+from sparkfolio.llm import lexicon, subwords
 from sparkfolio.llm.lexicon import compile_lexicon, decoded_text, encoded_text, look_up, save_lexicon
 from sparkfolio.llm.queries import token_id_files, word_tokens
 from sparkfolio.llm.subwords import PieceEncoder, RunningText, blank_led_pieces, load_tokenizer, one_by_one
@@ -121,6 +121,17 @@ def test_results_leave_a_worker_before_its_batch_ends(spark, monkeypatch):
     assert sum(map(len, ids)) == sum(map(len, back)) == len(texts)
 
 
+def test_words_as_running_text_give_the_ids_of_single_words():
+    tokenizer = load_tokenizer(WORD)
+    words = ["word", "It's", "", "a\xa0b", "\u3000", "É", "E\u0301", "İx", "ΑΣ", "<|endoftext|>", "x<|startoftext|>y", "12,5", "漢字", "\x00", "</w>", "\u0301a"] * 70
+    assert RunningText(tokenizer, words=True)(words) == one_by_one(tokenizer, words)
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(SIGNS, k=rng.randint(0, 30))) for _ in range(20_000)]
+    ids, ends = PieceEncoder(tokenizer, encode_pieces=RunningText(tokenizer, words=True)).encode(texts)
+    expected = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+
+
 def test_pieces_met_lately_are_not_encoded_again(monkeypatch):
     monkeypatch.setattr(subwords, "REMEMBERED", 40)
     tokenizer, asked = load_tokenizer(WORD), []
@@ -140,3 +151,32 @@ def test_many_different_pieces_are_encoded_only_once():
         for first in range(0, 300_000, 50_000):
             assert len(encoder.encode([" ".join(map(str, range(first, first + 50_000)))])[0]) == 50_000
     assert len(asked) == 300_000
+
+
+def _decoded_by(udfs, path, lists):
+    decoded_text(path)
+    return pa.concat_arrays(list(udfs[-1](iter([pa.array(lists, pa.list_(pa.int32()))])))).to_pylist()
+
+
+def test_known_tokens_are_decoded_without_the_tokenizer(spark, monkeypatch):
+    made, arrow_udf, asked = [], F.arrow_udf, []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda f: made.append(f) or arrow_udf(kind)(f))
+
+    class Watched:
+        def __init__(self, path):
+            self._own = load_tokenizer(path)
+
+        def __getattr__(self, name):
+            return getattr(self._own, name)
+
+        def decode_batch(self, lists, **options):
+            asked.extend(lists)
+            return self._own.decode_batch(lists, **options)
+
+    monkeypatch.setattr(lexicon, "load_tokenizer", Watched)
+    lists = [[320, 49407, 0], [], [5], *([i, i + 1] for i in range(0, 49_406, 40))]
+    for path, more, by_tokenizer in ((WORD, [], False), (WORD, [[1, 60_000, 2]], True), (BYTE, [], True)):
+        asked.clear()
+        expected = load_tokenizer(path).decode_batch(lists + more, skip_special_tokens=False)
+        assert _decoded_by(made, path, lists + more) == expected
+        assert bool(asked) == by_tokenizer
